@@ -37,8 +37,8 @@ def dedup_keep_earliest(orders: DataFrame) -> DataFrame:
     """One row per non-NULL order_id: the row with the earliest order_time.
 
     NULL times rank after all others; remaining ties are broken by the smallest
-    (order_date, total_amount, payment_type_lower), NULLs last, so the choice is
-    fixed. The minimum is taken by a grouped ``min`` over a struct, which is
+    (order_date, total_amount, payment_type_lower, customer_id, store_location_id,
+    promo_id), NULLs last, so the choice is fixed. The minimum is taken by a grouped ``min`` over a struct, which is
     partially aggregated before the shuffle.
     """
     cols = orders.columns
@@ -47,6 +47,9 @@ def dedup_keep_earliest(orders: DataFrame) -> DataFrame:
         F.col("order_date").isNull().alias("k2"), F.col("order_date").alias("k3"),
         F.col("total_amount").isNull().alias("k4"), F.col("total_amount").alias("k5"),
         F.col("payment_type_lower").isNull().alias("k6"), F.col("payment_type_lower").alias("k7"),
+        F.col("customer_id").isNull().alias("k8"), F.col("customer_id").alias("k9"),
+        F.col("store_location_id").isNull().alias("k10"), F.col("store_location_id").alias("k11"),
+        F.col("promo_id").isNull().alias("k12"), F.col("promo_id").alias("k13"),
         F.struct(*[F.col(c) for c in cols]).alias("row"))
     return (orders.filter(F.col("order_id").isNotNull())
                   .groupBy("order_id").agg(F.min(key).alias("_best"))

@@ -21,7 +21,7 @@ def check_not_null(df: DataFrame, col: str) -> DataFrame:
 def check_relationship(child: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
     """Child rows whose non-NULL key matches no parent row."""
     keys = parent.select(F.col(field).alias(col)).filter(F.col(col).isNotNull())
-    return child.filter(F.col(col).isNotNull()).join(keys, col, "left_anti")
+    return child.filter(F.col(col).isNotNull()).join(keys, col, "left_anti").select(*child.columns)
 
 
 def check_accepted_values(df: DataFrame, col: str, values) -> DataFrame:
