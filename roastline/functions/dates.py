@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 MDY_PATTERN = "M/d/yyyy"
 YMD_PATTERN = "yyyy-M-d"
 TIME_PATTERN = "HH:mm:ss"
+MDY_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+YMD_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+TIME_SHAPE = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def parse_order_date(text: Column) -> Column:
@@ -16,12 +19,14 @@ def parse_order_date(text: Column) -> Column:
 
     Text is not trimmed, so padded, blank and impossible dates (2024-02-30) are NULL.
     """
-    return F.coalesce(F.try_to_date(text, MDY_PATTERN),
-                      F.try_to_date(text, YMD_PATTERN))
+    # A cheap shape test first: a failed parse costs far more than a regex match.
+    mdy = F.when(text.rlike(MDY_SHAPE), F.try_to_date(text, MDY_PATTERN))
+    ymd = F.when(text.rlike(YMD_SHAPE), F.try_to_date(text, YMD_PATTERN))
+    return F.coalesce(mdy, ymd)
 
 
 def _time_of_day(text: Column) -> Column:
-    return F.try_to_timestamp(text, F.lit(TIME_PATTERN))
+    return F.when(text.rlike(TIME_SHAPE), F.try_to_timestamp(text, F.lit(TIME_PATTERN)))
 
 
 def hour_of_time(text: Column) -> Column:

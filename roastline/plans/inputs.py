@@ -28,6 +28,9 @@ class ShopTables:
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.source_dir, name, self.fmt)
 
+    def _dimension(self, df: DataFrame, name: str) -> DataFrame:
+        return broadcast_if_bounded(df, cache_key=(self.source_dir, name, self.fmt))
+
     @property
     def out_root(self) -> str:
         return output_root(self.spark, self.source_dir)
@@ -51,11 +54,11 @@ class ShopTables:
 
     @cached_property
     def menu_staged(self) -> DataFrame:
-        return broadcast_if_bounded(staging.stg_menu_items(self.raw("menu")))
+        return self._dimension(staging.stg_menu_items(self.raw("menu")), "menu")
 
     @cached_property
     def segments(self) -> DataFrame:
-        return broadcast_if_bounded(staging.stg_customer_segments(self.raw("customer_segments")))
+        return self._dimension(staging.stg_customer_segments(self.raw("customer_segments")), "customer_segments")
 
     @cached_property
     def exposures_staged(self) -> DataFrame:
@@ -67,19 +70,19 @@ class ShopTables:
 
     @cached_property
     def weather_staged(self) -> DataFrame:
-        return broadcast_if_bounded(staging.stg_external_factors(self.raw("external_factors")))
+        return self._dimension(staging.stg_external_factors(self.raw("external_factors")), "external_factors")
 
     @cached_property
     def campaigns_staged(self) -> DataFrame:
-        return broadcast_if_bounded(staging.stg_offer_campaigns(self.raw("offer_campaigns")))
+        return self._dimension(staging.stg_offer_campaigns(self.raw("offer_campaigns")), "offer_campaigns")
 
     @cached_property
     def promotions_staged(self) -> DataFrame:
-        return broadcast_if_bounded(staging.stg_promotions(self.raw("promotions")))
+        return self._dimension(staging.stg_promotions(self.raw("promotions")), "promotions")
 
     @cached_property
     def locations_staged(self) -> DataFrame:
-        return broadcast_if_bounded(staging.stg_store_locations(self.raw("store_locations")))
+        return self._dimension(staging.stg_store_locations(self.raw("store_locations")), "store_locations")
 
     @cached_property
     def payments_staged(self) -> DataFrame:
