@@ -50,10 +50,13 @@ def dedup_keep_earliest(orders: DataFrame) -> DataFrame:
         F.col("customer_id").isNull().alias("k8"), F.col("customer_id").alias("k9"),
         F.col("store_location_id").isNull().alias("k10"), F.col("store_location_id").alias("k11"),
         F.col("promo_id").isNull().alias("k12"), F.col("promo_id").alias("k13"),
-        F.struct(*[F.col(c) for c in cols]).alias("row"))
+        F.struct(*[F.col(c) for c in cols if c != "order_id"]).alias("row"))
+    # order_id is taken from the grouping key, not the struct, so the result keeps the
+    # aggregation's hash partitioning and a later join on order_id needs no new shuffle.
     return (orders.filter(F.col("order_id").isNotNull())
                   .groupBy("order_id").agg(F.min(key).alias("_best"))
-                  .select(*[F.col("_best.row")[c].alias(c) for c in cols]))
+                  .select(*[F.col(c) if c == "order_id" else F.col("_best.row")[c].alias(c)
+                            for c in cols]))
 
 
 def dedup_double_submits(orders: DataFrame, match_cols: list[str] | None = None,

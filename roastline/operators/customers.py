@@ -212,3 +212,24 @@ def seasonal_buyer_value(orders: DataFrame, lines: DataFrame, menu_dim: DataFram
                         .groupBy(bucket.alias("bucket"))
                         .agg(mean_of("total_orders").alias("average_orders"),
                              mean_of("total_spend").alias("average_spend")))
+
+
+def weekly_store_revenue(orders: DataFrame) -> DataFrame:
+    """Orders, revenue and distinct buyers per store and ISO week (weeks start on Monday).
+
+    Orders without a date are left out; a NULL store is its own group. The single
+    distinct count is planned by Spark as a two-level aggregation (store, week, buyer
+    first), so partial aggregation collapses a busy store before any shuffle.
+    """
+    day = F.col("order_date")
+    return (orders.filter(day.isNotNull())
+                  .groupBy("store_location_id",
+                           F.date_trunc("week", day).cast("date").alias("week_start"))
+                  .agg(F.count(F.lit(1)).alias("orders"),
+                       F.sum("total_amount").alias("revenue"),
+                       F.count_distinct("customer_id").alias("buyers"))
+                  .select("store_location_id", "week_start",
+                          # The ISO year is the year of the week's Thursday.
+                          F.year(F.date_add("week_start", 3)).alias("iso_year"),
+                          F.weekofyear("week_start").alias("iso_week"),
+                          "orders", "revenue", "buyers"))

@@ -8,9 +8,10 @@ statistics (Shapiro-Wilk weights, medians) come from the distributed rank helper
 
 from __future__ import annotations
 
+import datetime
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roastline.functions import stats
@@ -21,6 +22,7 @@ from roastline.session import materialize
 CONTROL = "No_Promo"
 METRICS = ("customer_aov", "customer_basket_size")
 DAY = 86400
+EPOCH = datetime.datetime(1970, 1, 1)
 
 
 def promo_group(col: str = "promo_id") -> Column:
@@ -310,3 +312,37 @@ def glass_delta(grain: DataFrame, control: str = CONTROL, metrics=METRICS,
                 group: str = "promo_id") -> DataFrame:
     """Mean difference over the control's sample standard deviation."""
     return welch_test(grain, control, metrics, group=group).select("comparison", "metric", "glass_delta")
+
+
+def exposure_sessions(exposures: DataFrame, gap_minutes: int = 30,
+                      keys: tuple[str, ...] = ("customer_id", "campaign_id")) -> DataFrame:
+    """Exposures grouped into sessions per customer and campaign: a new session starts
+    when an exposure comes more than ``gap_minutes`` after the previous one (the rule of
+    Spark's ``session_window``, which this gives without sorting a customer's whole log). One row per session with its first and last stamp and
+    the number of logged exposures, so repeated log rows count as one touch.
+
+    Exposures are first collapsed into gap-wide time slots per key: two stamps in one
+    slot are less than a gap apart and always share a session. The ordered pass then
+    runs over slots, whose number per key is bounded by the calendar, not by how many
+    exposures one customer has. Rows without a customer or a stamp are left out; a NULL
+    campaign is a key of its own.
+    """
+    gap_us = gap_minutes * 60 * 1_000_000
+    ts = F.col("exposure_date")
+    micros = F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), ts)
+    slots = (exposures.filter(F.col("customer_id").isNotNull() & ts.isNotNull())
+             .groupBy(*keys, F.floor(micros / gap_us).alias("_slot"))
+             .agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"),
+                  F.count(F.lit(1)).alias("_n")))
+    w = Window.partitionBy(*keys).orderBy("_slot")
+    prev_last = F.lag("_last").over(w)
+    starts = F.when(prev_last.isNull()
+                    | (F.col("_first") > prev_last + F.make_dt_interval(mins=F.lit(gap_minutes))),
+                    F.lit(1)).otherwise(F.lit(0))
+    numbered = (slots.withColumn("_start", starts)
+                .withColumn("_session", F.sum("_start").over(
+                    w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    return (numbered.groupBy(*keys, "_session")
+                    .agg(F.min("_first").alias("session_start"), F.max("_last").alias("session_end"),
+                         F.sum("_n").alias("exposures"))
+                    .select(*keys, "session_start", "session_end", "exposures"))

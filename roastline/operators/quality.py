@@ -109,3 +109,35 @@ def cleaning_comparison(before_after: list[tuple[str, DataFrame, DataFrame]]) ->
                      .select(F.lit(rule).alias("rule"), "before", "after"))
         out = row if out is None else out.unionByName(row)
     return out.withColumn("removed", F.col("before") - F.col("after"))
+
+
+def reconcile_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Orders whose settlement does not match the till, and payments with no order.
+
+    ``orders`` holds one row per order ID. Approved settlement amounts are summed per
+    order and compared with the till total in cents; NULL on one side only is a
+    mismatch. ``issue`` is ``no_approved_payment`` (no attempt, or none approved),
+    ``amount_mismatch`` or ``payment_without_order``. Both sides are aggregated per
+    order ID before the join, so the join pairs at most one row from each side, and the
+    full outer join reuses the hash partitioning of the two aggregates.
+    """
+    approved = F.lower(F.trim("payment_status")) == "approved"
+    settled = (payments.filter(F.col("order_id").isNotNull())
+               .groupBy("order_id")
+               .agg(F.count(F.lit(1)).alias("payment_attempts"),
+                    F.count(F.when(approved, F.lit(1))).alias("approved_payments"),
+                    F.sum(F.when(approved, F.col("amount").cast("decimal(18,2)")))
+                     .alias("approved_amount")))
+    till = (orders.filter(F.col("order_id").isNotNull())
+            .select("order_id", "store_location_id", "order_date", "total_amount"))
+    joined = till.withColumn("_till", F.lit(True)).join(settled, "order_id", "full_outer")
+    issue = (F.when(F.col("_till").isNull(), F.lit("payment_without_order"))
+              .when(F.coalesce(F.col("approved_payments"), F.lit(0)) == 0,
+                    F.lit("no_approved_payment"))
+              .when(~F.col("approved_amount").eqNullSafe(F.col("total_amount")),
+                    F.lit("amount_mismatch")))
+    return (joined.withColumn("issue", issue).filter(F.col("issue").isNotNull())
+                  .select("order_id", "store_location_id", "order_date", "total_amount",
+                          F.coalesce("payment_attempts", F.lit(0)).alias("payment_attempts"),
+                          F.coalesce("approved_payments", F.lit(0)).alias("approved_payments"),
+                          "approved_amount", "issue"))

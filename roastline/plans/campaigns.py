@@ -51,3 +51,9 @@ def promo_significance_tests(spark: SparkSession, source_dir: str) -> DataFrame:
                                 "significance_testing_results")
     write_csv(result.coalesce(1), mart_path(t.out_root, "significance_testing_results_csv"))
     return result
+
+
+def campaign_exposure_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ad exposures grouped into 30-minute sessions per customer and campaign, so a
+    burst of repeated log rows counts as one touch."""
+    return P.exposure_sessions(ShopTables(spark, source_dir).exposures_fact)

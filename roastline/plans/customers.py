@@ -64,3 +64,8 @@ def seasonal_buyer_value(spark: SparkSession, source_dir: str) -> DataFrame:
     t = ShopTables(spark, source_dir)
     return C.seasonal_buyer_value(t.orders_fact, t.order_lines_fact, t.menu_dimension,
                                   t.customer_dimension)
+
+
+def weekly_store_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dashboard's trend line: orders, revenue and buyers per store and ISO week."""
+    return C.weekly_store_revenue(ShopTables(spark, source_dir).orders_fact)

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roastline.operators import cleaning
 from roastline.operators import quality as Q
 from roastline.plans.inputs import ShopTables
 from roastline.sources.marts import publish_and_reload
@@ -81,3 +82,10 @@ def cleaning_quality_comparison(spark: SparkSession, source_dir: str) -> DataFra
         ("padded_or_blank_emails", _padded_or_blank(t.customers_staged), _padded_or_blank(t.customers_cleaned)),
     ]
     return Q.cleaning_comparison(rules)
+
+
+def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose approved settlement differs from the till total or is missing, and
+    payments for unknown orders; each order ID is taken once (its earliest row)."""
+    t = ShopTables(spark, source_dir)
+    return Q.reconcile_payments(cleaning.dedup_keep_earliest(t.orders_staged), t.payments_staged)

@@ -16,10 +16,10 @@ JOBS = {
         "orders_dedup_earliest", "orders_dedup_double_submits")},
     **{name: getattr(customers, name) for name in (
         "rfm_segmentation", "cohort_retention", "customer_lifetime_value", "store_ltv", "headline_kpis",
-        "seasonal_buyer_value")},
+        "seasonal_buyer_value", "weekly_store_revenue")},
     **{name: getattr(campaigns, name) for name in (
         "promo_summary", "customer_grain", "repeat_customer_share", "exposure_lift",
-        "exposure_lift_first_touch")},
+        "exposure_lift_first_touch", "campaign_exposure_sessions")},
     **{name: getattr(behaviour, name) for name in (
         "segment_frequency", "segment_category_mix", "segment_time_pattern", "first_item_retention",
         "churn_recency", "onboarding_frequency", "variant_repeat_rate", "campaign_trial_rate",
@@ -29,7 +29,8 @@ JOBS = {
         "campaign_spillover")},
     **{name: getattr(quality, name) for name in (
         "unique_key_check", "not_null_check", "relationship_check", "accepted_values_check",
-        "duplicate_order_check", "negative_total_check", "order_before_join_check")},
+        "duplicate_order_check", "negative_total_check", "order_before_join_check",
+        "payment_reconciliation")},
 }
 
 SQL = oracle_queries()
