@@ -177,6 +177,17 @@ def test_rank_helper_matches_brute_force(spark, buckets):
     assert pos == expected
 
 
+def test_rank_helper_with_one_hot_value(spark):
+    # Half of the rows share v = 1, as when most customers order once.
+    rnd = random.Random(9)
+    rows = [(i, 1 if i % 2 == 0 else rnd.randint(0, 50)) for i in range(600)]
+    df = spark.createDataFrame(rows, "id long, v long").repartition(6)
+    got = {r.id: r.n_smaller for r in count_smaller(df, "v", buckets=9).collect()}
+    assert all(got[i] == sum(1 for _, v2 in rows if v2 < v) for i, v in rows)
+    pos = {r.id: r.position for r in row_positions(df, ["v", "id"], buckets=9).collect()}
+    assert pos == {i: k + 1 for k, (i, _) in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))}
+
+
 def test_onboarding_bucket_ends(spark):
     cust = spark.createDataFrame([(1, D(2024, 1, 1))], "customer_id long, join_date date")
     gaps = [-1, 0, 7, 8, 14, 15, 30, 31]
