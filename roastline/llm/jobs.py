@@ -15,7 +15,10 @@ from roastline.llm import language
 from roastline.llm.decontamination import find_contamination
 from roastline.llm.exact_dedup import exact_duplicates
 from roastline.llm.packing import pack_documents
+from roastline.llm.personal_data import KINDS, find_personal_data
+from roastline.llm.quality import quality_scores
 from roastline.llm.simhash_dedup import simhash_components
+from roastline.llm.toxicity import fit_toxicity, toxicity_of
 
 SEQUENCE_TOKENS = 1024
 
@@ -72,3 +75,40 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     prototypes = language.fit_prototypes(docs.where(~F.col("held_out")))
     return docs.withColumn("guess", language.language_of(F.col("text"), prototypes)).select(
         "doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score")
+
+
+def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's toxicity and toxic spans, learned from labels not held out."""
+    docs = table(spark, source_dir, "documents").withColumn("held_out", held_out(4, 2))
+    labels = table(spark, source_dir, "labels").select("doc_id", "toxic")
+    model = fit_toxicity(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    found = docs.select("doc_id", "held_out", toxicity_of(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", "found.score",
+                        (F.col("found.score") >= 0.3).cast("int").alias("predicted"), "found.spans")
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's personal data: counts and a digest of fixed forms, and all spans."""
+    found = find_personal_data(table(spark, source_dir, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    fixed = F.filter("spans", lambda s: ~s["learned"])
+    counts = [F.size(F.filter(fixed, lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}")
+              for k in KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(fixed), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's quality, from its text and the record of its source.
+
+    Documents carry no path, so a source's sections are its languages. A quarter of the
+    labels is held out.
+    """
+    docs = table(spark, source_dir, "documents")
+    labels = table(spark, source_dir, "labels").where(~held_out(4, 2)).select("doc_id", "quality")
+    found = quality_scores(docs, docs.join(labels, "doc_id"), ["source", "lang"])
+    return found.select("doc_id", held_out(4, 2).alias("held_out"), "score",
+                        (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence", "site_share")
