@@ -18,6 +18,7 @@ from roastline.llm.packing import pack_documents
 from roastline.llm.personal_data import KINDS, find_personal_data
 from roastline.llm.quality import quality_scores
 from roastline.llm.simhash_dedup import simhash_components
+from roastline.llm.substring_dedup import repeated_strings
 from roastline.llm.toxicity import fit_toxicity, toxicity_of
 
 SEQUENCE_TOKENS = 1024
@@ -101,6 +102,15 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
                         listed(F.col("spans")).alias("spans"))
 
 
+def repeated_substrings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the strings of 400 bytes that occur more than once."""
+    found = repeated_strings(table(spark, source_dir, "documents"), min_bytes=400)
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, x: n + x["end"] - x["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"),
+                        F.size("spans").cast("bigint").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's quality, from its text and the record of its source.
 
