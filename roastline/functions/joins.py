@@ -8,22 +8,12 @@ from pyspark.sql import functions as F
 DIMENSION_ROW_LIMIT = 200_000
 
 
-_CHECKED: dict[tuple, bool] = {}
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT,
-                         cache_key: tuple | None = None) -> DataFrame:
+def broadcast_if_bounded(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
 
-    The check counts at most ``max_rows + 1`` rows; with a ``cache_key`` (such as
-    the table's path) the answer is remembered for the process. A larger table is returned
-    unmarked, and Spark falls back to a shuffled join (AQE may still broadcast it
-    at run time if its real size turns out small).
+    The check reads at most ``max_rows + 1`` rows, each time, as a table may have grown. A
+    larger table is returned unmarked, and Spark falls back to a shuffled join (AQE may
+    still broadcast it at run time if its real size turns out small).
     """
-    key = None if cache_key is None else (*cache_key, max_rows)
-    small = _CHECKED.get(key) if key is not None else None
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        if key is not None:
-            _CHECKED[key] = small
+    small = df.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(df) if small else df

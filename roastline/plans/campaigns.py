@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roastline.operators import promotions as P
 from roastline.plans.inputs import ShopTables
 from roastline.sources.csv_files import write_csv
-from roastline.sources.marts import mart_path, publish_and_reload
+from roastline.sources.marts import new_version, publish_and_reload
 
 
 def promo_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def promo_significance_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     t = ShopTables(spark, source_dir)
     result = publish_and_reload(spark, P.welch_test(P.customer_grain(t.orders_fact)), t.out_root,
                                 "significance_testing_results")
-    write_csv(result.coalesce(1), mart_path(t.out_root, "significance_testing_results_csv"))
+    write_csv(result.coalesce(1), new_version(t.out_root, "significance_testing_results_csv"))
     return result
 
 

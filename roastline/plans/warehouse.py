@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roastline.operators import quality, staging
 from roastline.plans.inputs import ShopTables
-from roastline.sources.marts import publish_and_reload, publish_table, read_table
+from roastline.sources.marts import publish_and_reload, publish_table
 
 # The ten marts of the build: mart name -> ShopTables attribute.
 MARTS = (
@@ -135,18 +135,19 @@ def build_warehouse(spark: SparkSession, source_dir: str, out_root: str | None =
                     as_of=None) -> DataFrame:
     """Stage every raw feed, clean, write the ten marts, then run the data tests.
 
-    Each mart is replaced whole. The data tests run on the stored marts and their
-    report is stored next to them as ``data_quality_report``. Returns one row per
-    mart with its stored row count, so a rerun (or a resume after a stop) that
+    Each mart gets a new whole version, which its readers see once it is complete. Later
+    marts use the stored order fact. The data tests run on the versions stored by this
+    build, and their report is stored next to them as ``data_quality_report``. Returns one
+    row per mart with its stored row count, so a rerun (or a resume after a stop) that
     rebuilds every mart ends identical to a single clean run.
     """
     t = ShopTables(spark, source_dir)
     root = out_root or t.out_root
-    counts = []
+    stored = {}
     for mart, attr in MARTS:
-        publish_table(getattr(t, attr), root, mart)
-        counts.append((mart, read_table(spark, root, mart).count()))
-    stored = {mart: read_table(spark, root, mart) for mart, _ in MARTS}
+        stored[mart] = publish_and_reload(spark, getattr(t, attr), root, mart)
+        setattr(t, attr, stored[mart])
+    counts = [(mart, df.count()) for mart, df in stored.items()]
     report = quality.quality_report(spark, stored, as_of)
     publish_table(report, root, "data_quality_report")
     return spark.createDataFrame(counts, "mart string, rows bigint")
