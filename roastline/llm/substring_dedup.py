@@ -105,6 +105,14 @@ def _batches(batches, size_of: int = 1):
             yield batch.slice(a, b - a)
 
 
+def _first_two(doc: np.ndarray, string: np.ndarray) -> np.ndarray:
+    """Leaves out what a document repeats for the third time or more, as periodic texts do."""
+    order = np.lexsort((string, doc))
+    keep = np.ones(len(doc), bool)
+    keep[order[2:]] = (doc[order[2:]] != doc[order[:-2]]) | (string[order[2:]] != string[order[:-2]])
+    return np.flatnonzero(keep)
+
+
 def _long(values: np.ndarray) -> pa.Array:
     return pa.array(values.astype(np.uint64, copy=False).view(np.int64))
 
@@ -129,9 +137,11 @@ def repeated_strings(docs: DataFrame, min_bytes: int = 400, id_col: str = "doc_i
         for batch in _batches(batches):
             p = Parse(batch.column(1).to_pylist(), min_bytes)
             alone = p.strings(p.loose)
-            doc = np.concatenate((p.doc, p.loose_doc))
+            twice = _first_two(p.loose_doc, alone)
+            loose, loose_doc, alone = p.loose[twice], p.loose_doc[twice], alone[twice]
+            doc = np.concatenate((p.doc, loose_doc))
             # A string without a trigger is its own surrounding; its place counts from -1 down.
-            place = np.concatenate((p.at - p.begin[p.doc], -1 - p.loose + p.begin[p.loose_doc]))
+            place = np.concatenate((p.at - p.begin[p.doc], -1 - loose + p.begin[loose_doc]))
             around = np.concatenate((p.surroundings(), alone)).view(np.int64)
             unused = np.concatenate((~p.used, np.zeros(len(alone), bool)))
             yield pa.RecordBatch.from_arrays(
@@ -209,8 +219,10 @@ def _cut(min_bytes: int):
                 copied = np.array(batch.column(2)[k].as_py(), np.int64)
                 full = np.isin(parse.at[own] - begin, copied) & parse.used[own]
                 at = parse.at[own][full] - begin
-                alone = np.append(-1 - copied[copied < 0],
-                                  np.array(batch.column(3)[k].as_py() or [], np.int64))
+                loose = parse.loose[slice(*np.searchsorted(parse.loose_doc, [number, number + 1]))]
+                _, same, count = np.unique(parse.strings(loose), return_inverse=True, return_counts=True)
+                alone = np.concatenate((-1 - copied[copied < 0], loose[count[same] > 1] - begin,
+                                        np.array(batch.column(3)[k].as_py() or [], np.int64)))
                 cover = np.zeros(size + 1, np.int64)
                 np.add.at(cover, np.append(at - parse.high[own][full], alone), 1)
                 np.add.at(cover, np.append(at - parse.low[own][full], alone) + min_bytes, -1)
