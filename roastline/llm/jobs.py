@@ -15,6 +15,7 @@ from roastline.llm import language
 from roastline.llm.decontamination import find_contamination
 from roastline.llm.exact_dedup import exact_duplicates
 from roastline.llm.packing import pack_documents
+from roastline.llm.passage_dedup import repeated_passages
 from roastline.llm.personal_data import KINDS, find_personal_data
 from roastline.llm.quality import quality_scores
 from roastline.llm.simhash_dedup import simhash_components
@@ -102,6 +103,11 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
                         listed(F.col("spans")).alias("spans"))
 
 
+def near_duplicate_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passages of 50 words or more that resemble one in another document."""
+    return repeated_passages(table(spark, source_dir, "documents"), min_words=50, similarity=0.8)
+
+
 def repeated_substrings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document without the strings of 400 bytes that occur more than once."""
     found = repeated_strings(table(spark, source_dir, "documents"), min_bytes=400)
