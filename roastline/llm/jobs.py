@@ -97,8 +97,8 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     fixed = F.filter("spans", lambda s: ~s["learned"])
-    counts = [F.size(F.filter(fixed, lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}")
-              for k in KINDS]
+    kinds = F.transform(fixed, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("bigint").alias(f"n_{k}") for k in KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(fixed), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
 

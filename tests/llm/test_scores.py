@@ -119,3 +119,9 @@ def test_empty_tables(spark):
     assert quality_scores(none, none, ["source"]).count() == 0
     some = documents(spark, ["x", None]).withColumnRenamed("length", "quality")
     assert {round(r.score, 2) for r in quality_scores(some, none, ["source"]).collect()} == {0.5}
+
+
+def test_personal_data_counts_follow_the_spans(spark):
+    for r in jobs.personal_data(spark, os.environ["TEST_DATA_DIR"] + "/sf0.001").collect():
+        kinds = [s.split(":")[0] for s in r.spans.split(",") if s]
+        assert [r[f"n_{k}"] for k in KINDS] == [kinds.count(k) for k in KINDS]
