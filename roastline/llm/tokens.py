@@ -6,6 +6,7 @@ times faster.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 from functools import lru_cache
@@ -31,10 +32,17 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class Tokenizer:
-    """Cheap to ship to tasks: the encoders are built on first use in each process."""
+    """Equal vocabularies share their encoders, which each process builds once for all tasks."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.key = tuple(ranks.items())
+        self.ranks = ranks
+        self.digest = hashlib.sha256(repr(sorted(ranks.items())).encode()).hexdigest()
+
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, Tokenizer) and self.digest == other.digest
+
+    def __hash__(self) -> int:
+        return hash(self.digest)
 
     def encode(self, text: str) -> list[int]:
         plain, general = _encoders(self)
@@ -45,6 +53,5 @@ class Tokenizer:
 def _encoders(tokenizer: Tokenizer):
     import tiktoken
 
-    ranks = dict(tokenizer.key)
-    return tuple(tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    return tuple(tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=tokenizer.ranks, special_tokens={})
                  for name, pattern in (("plain", _PLAIN), ("general", _GENERAL)))
