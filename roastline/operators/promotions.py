@@ -136,9 +136,13 @@ def exposure_lift_first_touch(orders: DataFrame, exposures: DataFrame, days: int
 # -- statistics -----------------------------------------------------------------------
 
 def metric_values(grain: DataFrame, metrics=METRICS, group: str = "promo_id") -> DataFrame:
-    """Long form (group, metric, x) of the customer-grain metrics, NULLs dropped."""
-    long = grain.unpivot([group], list(metrics), "metric", "x")
-    return long.filter(F.col("x").isNotNull()).select(group, "metric", F.col("x").cast("double"))
+    """Long form (group, metric, x) of the customer-grain metrics.
+
+    Missing values stay as NULL, which aggregates ignore, so that a group without any value
+    for a metric still has its row in every statistic.
+    """
+    return grain.unpivot([group], list(metrics), "metric", "x").select(
+        group, "metric", F.col("x").cast("double"))
 
 
 def _moments(values: DataFrame, group: str) -> DataFrame:
@@ -240,7 +244,7 @@ def distribution_checks(grain: DataFrame, metrics=METRICS, group: str = "promo_i
     """Size, mean, spread, skew and Shapiro-Wilk normality per group and metric."""
     values = materialize(metric_values(grain, metrics, group))
     summary = distribution_summary(values, group)
-    sw = shapiro_wilk(values, group).drop("n")
+    sw = shapiro_wilk(values.filter(F.col("x").isNotNull()), group).drop("n")
     out = summary.join(sw, [group, "metric"], "left")
     return out.select(group, "metric", "n", "mean", "std", "skewness", "shapiro_stat", "shapiro_p",
                       (F.col("shapiro_p") >= 0.05).alias("normal"))
@@ -265,12 +269,14 @@ def levene_test(grain: DataFrame, control: str = CONTROL, metrics=METRICS,
                 group: str = "promo_id") -> DataFrame:
     """Median-centred (Brown-Forsythe) Levene test of each group against the control."""
     keys = [group, "metric"]
-    values = materialize(metric_values(grain, metrics, group))
+    everyone = materialize(metric_values(grain, metrics, group))
+    values = everyone.filter(F.col("x").isNotNull())
     z = values.join(group_medians(values, group), keys).withColumn("z", F.abs(F.col("x") - F.col("median")))
     zmean = z.groupBy(*keys).agg(F.count("z").alias("n"), F.avg("z").alias("zbar"))
     ss = (z.join(zmean, keys).groupBy(*keys)
            .agg(F.sum((F.col("z") - F.col("zbar")) ** 2).alias("ss")))
-    per = zmean.join(ss, keys)
+    sizes = everyone.groupBy(*keys).agg(F.count("x").alias("n"))
+    per = sizes.join(zmean.drop("n").join(ss, keys), keys, "left")
     test = per.filter(F.col(group) != control).alias("t")
     ctrl = per.filter(F.col(group) == control).alias("c")
     pair = test.join(ctrl, F.col("t.metric") == F.col("c.metric"), "left")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roastline.operators import quality, staging
+from roastline.operators import menu, quality, staging
 from roastline.plans.inputs import ShopTables
 from roastline.sources.marts import publish_and_reload, publish_table
 
@@ -72,9 +72,13 @@ def orders_dedup_double_submits(spark: SparkSession, source_dir: str) -> DataFra
     return deduplicate_orders(ShopTables(spark, source_dir).orders_staged, "double_submits")
 
 
-def inventory_staged_from(raw_inventory: DataFrame) -> DataFrame:
-    """Stage a raw stock-snapshot feed (LocationID, MenuItemID, SnapshotDate, OnHandQty)."""
-    return staging.stg_inventory(raw_inventory)
+def inventory_staged(spark: SparkSession, source_dir: str) -> DataFrame:
+    return staging.stg_inventory(ShopTables(spark, source_dir).raw("inventory"))
+
+
+def item_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = ShopTables(spark, source_dir)
+    return menu.item_margin(t.orders_fact, t.order_lines_fact, t.menu_staged)
 
 
 # -- marts (each publishes its table and returns the stored rows) ----------------------

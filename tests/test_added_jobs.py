@@ -112,3 +112,21 @@ def test_payment_reconciliation_cases(spark):
         7: "no_approved_payment", 8: "payment_without_order"}
     assert (got[7].payment_attempts, got[7].approved_payments) == (0, 0)
     assert got[4].approved_amount == Decimal("4.50") and got[8].store_location_id is None
+
+
+def test_item_margin_by_hand(spark):
+    from decimal import Decimal as Dec
+
+    from roastline.operators.menu import item_margin
+
+    orders = spark.sql("SELECT * FROM VALUES (1L, DATE'2024-01-05'), (2L, DATE'2024-02-01'), (3L, NULL) "
+                       "AS t(order_id, order_date)")
+    lines = spark.sql("SELECT * FROM VALUES (1L, 7L, 2.00BD, 9.00BD), (1L, 7L, -1.00BD, 4.50BD), "
+                      "(2L, 7L, 1.00BD, 0.00BD), (3L, 8L, 3.00BD, 6.00BD), (9L, 7L, 5.00BD, 5.00BD) "
+                      "AS t(order_id, menu_item_id, quantity, line_total)")
+    menu = spark.sql("SELECT * FROM VALUES (7L, 'Mocha', 'Coffee', 1.25BD), (8L, 'Scone', 'Bakery', NULL) "
+                     "AS t(menu_item_id, item_name, category, cost)")
+    rows = {(r.menu_item_id, r.month): tuple(r)[4:] for r in item_margin(orders, lines, menu).collect()}
+    assert rows == {(7, "2024-01"): (Dec("3.00"), Dec("13.50"), Dec("3.75"), Dec("9.75"), 9.75 / 13.5),
+                    (7, "2024-02"): (Dec("1.00"), Dec("0.00"), Dec("1.25"), Dec("-1.25"), None),
+                    (8, None): (Dec("3.00"), Dec("6.00"), None, None, None)}

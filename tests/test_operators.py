@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import random
+from statistics import mean, variance
 from decimal import Decimal
 
 import pytest
@@ -162,7 +163,23 @@ def test_moments_and_undefined_values(spark):
     assert math.isclose(a.std, 3.559026, rel_tol=1e-6) and math.isclose(a.skewness, 0.768417, rel_tol=1e-5)
     assert got[("one", "customer_aov")].std is None and got[("one", "customer_aov")].shapiro_stat is None
     assert got[("flat", "customer_aov")].skewness is None and got[("flat", "customer_aov")].shapiro_p is None
-    assert ("a", "customer_basket_size") not in got
+    nothing = got[("a", "customer_basket_size")]
+    assert (nothing.n, nothing.mean, nothing.std, nothing.shapiro_p) == (0, None, None, None)
+
+
+def test_comparisons_keep_groups_without_values(spark):
+    rows = [("No_Promo", i, float(i % 7), 1.0 + i % 3) for i in range(30)]
+    rows += [("1", i, float(i % 5) + 1, None) for i in range(20)]
+    grain = spark.createDataFrame(rows, "promo_id string, customer_id long, customer_aov double, "
+                                        "customer_basket_size double")
+    welch = {r.metric: r for r in P.welch_test(grain).collect()}
+    assert (welch["customer_basket_size"].n_test, welch["customer_basket_size"].n_control) == (0, 30)
+    assert welch["customer_basket_size"].t_stat is None and welch["customer_basket_size"].glass_delta is None
+    one, two = [x for g, _, x, _ in rows if g == "1"], [x for g, _, x, _ in rows if g != "1"]
+    a, b = variance(one) / 20, variance(two) / 30
+    assert math.isclose(welch["customer_aov"].t_stat, (mean(one) - mean(two)) / math.sqrt(a + b))
+    levene = {r.metric: r for r in P.levene_test(grain).collect()}
+    assert levene["customer_basket_size"].levene_p is None and levene["customer_aov"].levene_p is not None
 
 
 @pytest.mark.parametrize("buckets", [1, 7])
