@@ -82,8 +82,7 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's toxicity and toxic spans, learned from labels not held out."""
     docs = table(spark, source_dir, "documents").withColumn("held_out", held_out(4, 2))
-    labels = table(spark, source_dir, "labels").select("doc_id", "toxic")
-    model = fit_toxicity(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    model = fit_toxicity(docs, table(spark, source_dir, "labels").where(~held_out(4, 2)))
     found = docs.select("doc_id", "held_out", toxicity_of(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", "found.score",
                         (F.col("found.score") >= 0.3).cast("int").alias("predicted"), "found.spans")

@@ -158,19 +158,20 @@ def train(rows: list[tuple[str, int, float]], rounds: int = 40) -> ToxicityModel
     return model
 
 
-def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-                 max_per_label: int = 2000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                 label_col: str = "toxic", max_per_label: int = 1500) -> ToxicityModel:
     """Train on at most ``max_per_label`` documents of either label.
 
-    Which ones is decided by a hash of the text, so it does not depend on partitions. Rows
-    without a label are left out.
+    They are drawn from ``labels`` by a hash of the ID, so the choice does not depend on
+    partitions, and only their texts are gathered. Rows without a label are left out.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("label"))
-    counts = {label: n for label, n in rows.groupBy("label").count().collect() if label in (0, 1)}
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
+    counts = {label: n for label, n in known.groupBy("label").count().collect() if label in (0, 1)}
     taken = []
     for label, n in sorted(counts.items()):
-        part = rows.where(F.col("label") == label).orderBy(F.xxhash64("text"), "text").limit(max_per_label)
-        taken += [(text, int(label), n / min(n, max_per_label)) for text, _ in part.collect()]
+        drawn = known.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(max_per_label)
+        texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(drawn), "id")
+        taken += [(text, int(label), n / min(n, max_per_label)) for text, in texts.select("text").collect()]
     mean = sum(w for *_, w in taken) / max(1, len(taken))
     return train([(text, label, w / mean) for text, label, w in taken])
 

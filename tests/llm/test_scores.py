@@ -91,7 +91,7 @@ def test_toxicity_of_held_out_documents(spark):
 
 def test_toxicity_without_labels_and_of_odd_texts(spark):
     docs = documents(spark, odd_texts()).withColumnRenamed("length", "toxic")
-    model = fit_toxicity(docs.where("toxic > 90"))
+    model = fit_toxicity(docs, docs.where("toxic > 90"))
     for r in docs.select(toxicity_of(docs.text, model).alias("t")).collect():
         assert 0 <= r.t.score <= 0.5 and r.t.spans == []
 
