@@ -33,16 +33,17 @@ def measures(text: str | None) -> list[float]:
             len(set(words)) / max(1, len(words)), len(set(lines)) / len(lines), min(2.0, 20 * ends / size)]
 
 
-def fit_classifier(labelled: DataFrame, text_col: str, label_col: str,
+def fit_classifier(docs: DataFrame, labelled: DataFrame, id_col: str, text_col: str, label_col: str,
                    max_documents: int = 6000) -> tuple[np.ndarray, float]:
     """Logistic weights and the log-odds of the label among the rows fitted to.
 
-    Uses at most ``max_documents`` labelled rows, chosen by a hash of the text. Only their
+    Uses at most ``max_documents`` labelled rows, chosen by a hash of the ID. Only their
     measures reach the driver.
     """
     rows = labelled.where(F.col(label_col).isNotNull()).select(
-        F.col(text_col).alias("text"), F.col(label_col).cast("double").alias("label"))
-    taken = rows.orderBy(F.xxhash64("text"), "label").limit(max_documents)
+        F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
+    drawn = rows.orderBy(F.xxhash64("id"), "id", "label").limit(max_documents)
+    taken = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(drawn), "id")
     measure = F.pandas_udf(lambda t: pd.Series([measures(x) for x in t]), "array<double>")
     found = taken.select(measure("text"), "label").collect()
     x = np.array([r[0] for r in found], float).reshape(-1, N_MEASURES)
@@ -87,7 +88,7 @@ def quality_scores(docs: DataFrame, labelled: DataFrame, levels: list[str], id_c
     empty texts are scored by the measures of an empty text. Without any label, every score
     is about a half.
     """
-    weights, base = fit_classifier(labelled, text_col, label_col)
+    weights, base = fit_classifier(docs, labelled, id_col, text_col, label_col)
 
     def weigh(texts: pd.Series) -> pd.Series:
         return pd.Series([float(np.dot(measures(t), weights)) - base for t in texts], dtype=float)
