@@ -34,6 +34,18 @@ def student_t_two_sided_p(t: Column, dof: Column) -> Column:
     return regularized_beta(dof / (dof + t * t), dof / 2.0, F.lit(0.5))
 
 
+def welch(difference: Column, var_a: Column, n_a: Column, var_b: Column, n_b: Column) -> tuple[Column, Column]:
+    """Welch's t for a difference of two means, and its two-sided p.
+
+    NULL where a group has fewer than two values or neither group varies.
+    """
+    a, b = F.try_divide(var_a, n_a), F.try_divide(var_b, n_b)
+    defined = (n_a >= 2) & (n_b >= 2) & ((a + b) > 0)
+    t = F.when(defined, difference / F.sqrt(a + b))
+    dof = F.when(defined, (a + b) ** 2 / (a ** 2 / (n_a - 1) + b ** 2 / (n_b - 1)))
+    return t, student_t_two_sided_p(t, dof)
+
+
 def f_upper_tail(w: Column, d1: Column, d2: Column) -> Column:
     """P(F >= w) for an F(d1, d2) variable."""
     return F.when(w >= 0, regularized_beta(d2 / (d2 + d1 * w), d2 / 2.0, d1 / 2.0))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roastline.functions.dates import seconds_of_day
+from roastline.functions.dates import parse_order_date, seconds_of_day
 
 ORDER_MATCH_COLS = ["customer_id", "store_location_id", "promo_id", "order_date",
                     "payment_type_lower", "total_amount"]
@@ -102,3 +102,50 @@ def clean_customers(customers: DataFrame, cols: list[str] | None = None) -> Data
 def clean_exposures(exposures: DataFrame) -> DataFrame:
     """Exposures need no repair beyond staging; kept as an explicit step of the build."""
     return exposures
+
+
+def quarantine(raw_orders: DataFrame, raw_lines: DataFrame, menu: DataFrame, orders: DataFrame) -> DataFrame:
+    """Raw orders and lines that cleaning drops, repairs or leaves without an order, and why.
+
+    ``orders`` is the order fact. One row per order (and line) and reason, with the raw rows
+    concerned and their amount as delivered. An order without an ID is dropped like a repeated
+    one and listed with them. Rows are summed per ID before anything is joined.
+    """
+    amount = F.col("amount")
+
+    def tally(flag) -> list:
+        return [F.count_if(flag), F.sum(F.when(flag, amount))]
+
+    def reasons(df: DataFrame, source: str, item, cases: dict) -> DataFrame:
+        found = F.array(*[F.struct(F.lit(reason).alias("reason"), rows.cast("bigint").alias("raw_rows"),
+                                   total.cast("decimal(38,2)").alias("amount"))
+                          for reason, (rows, total) in cases.items()])
+        return df.select(F.lit(source).alias("source"), "order_id", item.cast("bigint").alias("order_item_id"),
+                         F.inline(F.filter(found, lambda r: r["raw_rows"] > 0)))
+
+    undated, negative = tally(F.col("undated")), tally(F.col("negative"))
+    tills = raw_orders.select(
+        F.col("OrderID").alias("order_id"), F.col("TotalAmount").cast("decimal(18,2)").alias("amount"),
+        parse_order_date(F.col("OrderDate")).isNull().alias("undated"),
+        (F.col("TotalAmount") < 0).alias("negative")).groupBy("order_id").agg(
+        F.count("*").alias("n"), F.sum(amount).alias("total"),
+        undated[0].alias("undated"), undated[1].alias("undated_total"),
+        negative[0].alias("negative"), negative[1].alias("negative_total"))
+    repeated = F.when((F.col("n") > 1) | F.col("order_id").isNull(), F.col("n")).otherwise(0)
+    dropped = reasons(tills, "shop_orders", F.lit(None), {
+        "repeated_order_id": (repeated, F.col("total")),
+        "unreadable_date": (F.col("undated"), F.col("undated_total")),
+        "negative_total": (F.col("negative"), F.col("negative_total"))})
+
+    known = menu.select("menu_item_id", F.lit(True).alias("known"))
+    unknown = tally(F.col("known").isNull())
+    lines = raw_lines.select(
+        F.col("OrderID").alias("order_id"), F.col("OrderItemID").alias("order_item_id"),
+        F.col("MenuItemID").alias("menu_item_id"), F.col("LineTotal").cast("decimal(18,2)").alias("amount")) \
+        .join(known, "menu_item_id", "left").groupBy("order_id", "order_item_id").agg(
+            F.count("*").alias("n"), F.sum(amount).alias("total"),
+            unknown[0].alias("unknown"), unknown[1].alias("unknown_total")) \
+        .join(orders.select("order_id", F.lit(True).alias("placed")), "order_id", "left")
+    return dropped.unionByName(reasons(lines, "order_lines", F.col("order_item_id"), {
+        "unknown_item": (F.col("unknown"), F.col("unknown_total")),
+        "order_not_in_fact": (F.when(F.col("placed").isNull(), F.col("n")).otherwise(0), F.col("total"))}))

@@ -1,4 +1,4 @@
-"""What the menu earns."""
+"""What the menu earns, and how long its stock lasts."""
 
 from __future__ import annotations
 
@@ -27,3 +27,30 @@ def item_margin(orders: DataFrame, lines: DataFrame, menu: DataFrame) -> DataFra
     rate = F.when(F.col("revenue") != 0, F.col("margin").cast("double") / F.col("revenue").cast("double"))
     return priced.select("menu_item_id", "month", "item_name", "category", "units", "revenue", "cost",
                          "margin", rate.alias("margin_rate"))
+
+
+def stock_cover(inventory: DataFrame, orders: DataFrame, lines: DataFrame, menu: DataFrame,
+                days: int = 30) -> DataFrame:
+    """How many days each store's last counted stock of an item lasts at recent sales.
+
+    Sales are the units sold in the ``days`` days up to the count; negative quantities are
+    sales too. Without sales there is no cover. Lines are summed per store, item and day
+    before they meet the counts.
+    """
+    counted = inventory.where("on_hand_qty IS NOT NULL").groupBy("location_id", "menu_item_id").agg(
+        F.max(F.struct("snapshot_date", "on_hand_qty")).alias("last")).select(
+        "location_id", "menu_item_id", "last.snapshot_date", "last.on_hand_qty")
+    dated = orders.where("order_date IS NOT NULL").select(
+        "order_id", F.col("store_location_id").alias("store"), "order_date")
+    sold = lines.select("order_id", F.col("menu_item_id").alias("item"), "quantity").join(dated, "order_id") \
+        .groupBy("store", "item", "order_date").agg(F.sum(F.abs("quantity")).alias("units"))
+    recent = ((F.col("location_id") == F.col("store")) & (F.col("menu_item_id") == F.col("item"))
+              & (F.col("order_date") > F.date_sub("snapshot_date", days))
+              & (F.col("order_date") <= F.col("snapshot_date")))
+    keys = ["location_id", "menu_item_id", "snapshot_date", "on_hand_qty"]
+    cover = counted.join(sold, recent, "left").groupBy(*keys).agg(
+        F.coalesce(F.sum("units"), F.lit(0)).cast(MONEY).alias("units_sold"))
+    lasts = F.try_divide(F.col("on_hand_qty").cast("double") * days, F.col("units_sold").cast("double"))
+    return cover.join(menu.select("menu_item_id", "item_name"), "menu_item_id", "left").select(
+        "location_id", "menu_item_id", "item_name", "snapshot_date", "on_hand_qty", "units_sold",
+        lasts.alias("days_of_cover"))

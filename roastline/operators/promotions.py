@@ -299,13 +299,8 @@ def welch_test(grain: DataFrame, control: str = CONTROL, metrics=METRICS, alpha:
     test = mom.filter(F.col(group) != control).alias("t")
     ctrl = mom.filter(F.col(group) == control).alias("c")
     pair = test.join(ctrl, F.col("t.metric") == F.col("c.metric"), "left")
-    a = F.col("t.var") / F.col("t.n")
-    b = F.col("c.var") / F.col("c.n")
     diff = F.col("t.mean") - F.col("c.mean")
-    defined = (F.col("t.n") >= 2) & (F.col("c.n") >= 2) & ((a + b) > 0)
-    t_stat = F.when(defined, diff / F.sqrt(a + b))
-    dof = F.when(defined, (a + b) ** 2 / (a ** 2 / (F.col("t.n") - 1) + b ** 2 / (F.col("c.n") - 1)))
-    p = stats.student_t_two_sided_p(t_stat, dof)
+    t_stat, p = stats.welch(diff, F.col("t.var"), F.col("t.n"), F.col("c.var"), F.col("c.n"))
     glass = F.when(F.col("c.std") > 0, diff / F.col("c.std"))
     return pair.select(_comparison(F.col(f"t.{group}")).alias("comparison"),
                        F.col("t.metric").alias("metric"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roastline.operators import attribution
 from roastline.operators import promotions as P
 from roastline.plans.inputs import ShopTables
 from roastline.sources.csv_files import write_csv
@@ -57,3 +58,15 @@ def campaign_exposure_sessions(spark: SparkSession, source_dir: str) -> DataFram
     """Ad exposures grouped into 30-minute sessions per customer and campaign, so a
     burst of repeated log rows counts as one touch."""
     return P.exposure_sessions(ShopTables(spark, source_dir).exposures_fact)
+
+
+def campaign_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and revenue per campaign, by the last exposure in the 30 days before an order."""
+    t = ShopTables(spark, source_dir)
+    return attribution.last_touch_revenue(t.orders_fact, t.exposures_fact, t.campaign_dimension)
+
+
+def experiment_readout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spend in the 30 days after assignment, variant B against A, per campaign."""
+    t = ShopTables(spark, source_dir)
+    return attribution.experiment_readout(t.orders_fact, t.assignments_fact)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roastline.operators import churn
 from roastline.operators import customers as C
 from roastline.plans.inputs import ShopTables
+from roastline.session import materialize
 from roastline.sources.marts import publish_and_reload, publish_table
 
 
@@ -69,3 +71,9 @@ def seasonal_buyer_value(spark: SparkSession, source_dir: str) -> DataFrame:
 def weekly_store_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """The dashboard's trend line: orders, revenue and buyers per store and ISO week."""
     return C.weekly_store_revenue(ShopTables(spark, source_dir).orders_fact)
+
+
+def churn_risk_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's chance to order again within 30 days, next to what happened."""
+    orders = ShopTables(spark, source_dir).orders_fact
+    return churn.return_probabilities(materialize(orders.select("customer_id", "order_date")))

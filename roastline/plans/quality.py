@@ -89,3 +89,10 @@ def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     payments for unknown orders; each order ID is taken once (its earliest row)."""
     t = ShopTables(spark, source_dir)
     return Q.reconcile_payments(cleaning.dedup_keep_earliest(t.orders_staged), t.payments_staged)
+
+
+def cleaning_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw order and line that cleaning drops or repairs, stored next to the marts."""
+    t = ShopTables(spark, source_dir)
+    found = cleaning.quarantine(t.raw("shop_orders"), t.raw("order_lines"), t.menu_staged, t.orders_fact)
+    return publish_and_reload(spark, found, t.out_root, "cleaning_quarantine")

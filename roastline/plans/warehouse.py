@@ -81,6 +81,13 @@ def item_margin(spark: SparkSession, source_dir: str) -> DataFrame:
     return menu.item_margin(t.orders_fact, t.order_lines_fact, t.menu_staged)
 
 
+def stock_cover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The reorder list: days that each store's stock lasts at the sales of the last 30 days."""
+    t = ShopTables(spark, source_dir)
+    stock = staging.stg_inventory(t.raw("inventory"))
+    return menu.stock_cover(stock, t.orders_fact, t.order_lines_fact, t.menu_staged)
+
+
 # -- marts (each publishes its table and returns the stored rows) ----------------------
 
 def orders_fact(spark: SparkSession, source_dir: str) -> DataFrame:
