@@ -13,13 +13,13 @@ JOBS = {
         "segment_dimension", "order_promotions_staged", "customers_cleaned", "orders_fact",
         "order_lines_fact", "customer_dimension", "menu_dimension", "exposures_fact", "assignments_fact",
         "daily_weather_fact", "campaign_dimension", "promotion_dimension", "location_dimension",
-        "orders_dedup_earliest", "orders_dedup_double_submits")},
+        "orders_dedup_earliest", "orders_dedup_double_submits", "item_margin", "stock_cover")},
     **{name: getattr(customers, name) for name in (
         "rfm_segmentation", "cohort_retention", "customer_lifetime_value", "store_ltv", "headline_kpis",
         "seasonal_buyer_value", "weekly_store_revenue")},
     **{name: getattr(campaigns, name) for name in (
         "promo_summary", "customer_grain", "repeat_customer_share", "exposure_lift",
-        "exposure_lift_first_touch", "campaign_exposure_sessions")},
+        "exposure_lift_first_touch", "campaign_exposure_sessions", "campaign_attribution")},
     **{name: getattr(behaviour, name) for name in (
         "segment_frequency", "segment_category_mix", "segment_time_pattern", "first_item_retention",
         "churn_recency", "onboarding_frequency", "variant_repeat_rate", "campaign_trial_rate",
@@ -30,7 +30,7 @@ JOBS = {
     **{name: getattr(quality, name) for name in (
         "unique_key_check", "not_null_check", "relationship_check", "accepted_values_check",
         "duplicate_order_check", "negative_total_check", "order_before_join_check",
-        "payment_reconciliation")},
+        "payment_reconciliation", "cleaning_quarantine")},
 }
 
 SQL = oracle_queries()
