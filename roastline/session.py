@@ -13,6 +13,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -47,12 +48,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     The cluster's setting always wins. Only when it is unset (a bare local session)
-    is a folder under the warehouse used, and registered with the context.
+    is a folder under the warehouse used, and registered with the context. A cluster
+    without the setting is refused, as its executors may not share that folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or \
         spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured:
         root = configured.rstrip("/")
+    elif not spark.sparkContext.master.startswith("local") and spark.sparkContext.getCheckpointDir() is None:
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     else:
         root = warehouse_root(spark) + "/_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
