@@ -10,7 +10,7 @@ from roastline.operators.staging import stg_offer_exposures
 from roastline.sources.schemas import EXPOSURE_LOG
 
 
-def exposure_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def exposure_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Streaming read of raw exposure files with the declared schema, staged."""
     raw = (spark.readStream.schema(EXPOSURE_LOG)
                 .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -19,7 +19,7 @@ def exposure_stream(spark: SparkSession, source_dir: str, max_files_per_trigger:
 
 
 def land_exposures(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
-                   max_files_per_trigger: int = 1, available_now: bool = True,
+                   max_files_per_trigger: int = 1000, available_now: bool = True,
                    max_batches: int | None = None) -> None:
     """Append each arriving exposure row exactly once to the Parquet mart at ``sink_dir``.
 

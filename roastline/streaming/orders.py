@@ -20,11 +20,18 @@ ORDER_COLS = ["order_id", "customer_id", "store_location_id", "promo_id", "order
 
 
 def _bucket(buckets: int):
-    return F.pmod(F.xxhash64(F.col("customer_id")), F.lit(buckets)).cast("int")
+    """Bucket of the customer. Guest orders match no other order, so they spread by order ID."""
+    guest = F.when(F.col("customer_id").isNull(), F.col("order_id"))
+    return F.pmod(F.xxhash64(F.col("customer_id"), guest), F.lit(buckets)).cast("int")
 
 
-def _dynamic_write(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+    """Write ``df``, replacing only those partitions of the table that it has rows for.
+
+    Rows of a partition are brought together first, so that it gets few files; Spark splits
+    those that are too large for one task.
+    """
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols).parquet(path))
 
 
@@ -51,7 +58,7 @@ def merge_order_batch(spark: SparkSession, batch: DataFrame, batch_id: int, land
     """
     staged = batch.select(*ORDER_COLS).withColumn("_bucket", _bucket(buckets)) \
                   .withColumn("_batch", F.lit(int(batch_id)))
-    _dynamic_write(staged, landing, ["_bucket", "_batch"])
+    replace_partitions(staged, landing, ["_bucket", "_batch"])
     landed = spark.read.parquet(landing)
     ids = staged.select("order_id").filter(F.col("order_id").isNotNull()).distinct()
     touched = [r[0] for r in landed.join(ids, "order_id", "left_semi")
@@ -67,11 +74,11 @@ def merge_order_batch(spark: SparkSession, batch: DataFrame, batch_id: int, land
         .filter(F.col("_bucket").isin(touched))
     kept = dedup_double_submits(earliest.drop("_bucket"), within_s=within_s) \
         .withColumn("_bucket", _bucket(buckets))
-    _dynamic_write(with_bucket_markers(spark, kept, touched), output, ["_bucket"])
+    replace_partitions(with_bucket_markers(spark, kept, touched), output, ["_bucket"])
 
 
 def filter_order_stream(spark: SparkSession, source_dir: str, landing: str, output: str,
-                        checkpoint_dir: str, buckets: int = 16, max_files_per_trigger: int = 1,
+                        checkpoint_dir: str, buckets: int = 16, max_files_per_trigger: int = 1000,
                         max_batches: int | None = None) -> None:
     """Run the order stream until all available files are processed (or ``max_batches``)."""
     raw = (spark.readStream.schema(SHOP_ORDERS).option("maxFilesPerTrigger", max_files_per_trigger)
