@@ -71,13 +71,12 @@ def _finish_rfm(scored: DataFrame) -> DataFrame:
         rfm_segment(r, f).alias("segment"))
 
 
-def _f_scores(metrics: DataFrame, bins: int) -> DataFrame:
-    n_f = metrics.agg(F.count("frequency")).scalar()
-    positioned = row_positions(metrics.filter(F.col("frequency").isNotNull()),
-                               ["frequency", "customer_id"], out_col="_f_pos")
-    scored = positioned.withColumn("f_score", quantile_bin(F.col("_f_pos"), n_f, bins)).drop("_f_pos")
-    missing = metrics.filter(F.col("frequency").isNull()).withColumn("f_score", F.lit(None).cast("int"))
-    return scored.unionByName(missing)
+def _with_f_scores(scored: DataFrame, metrics: DataFrame, bins: int) -> DataFrame:
+    """Add ``f_score``, ranked on the stored ``metrics`` so that the other scores aren't repeated."""
+    customers = metrics.agg(F.count("frequency")).scalar()
+    ranked = row_positions(metrics.select("frequency", "customer_id"), ["frequency", "customer_id"])
+    return scored.join(ranked.select(
+        "customer_id", quantile_bin(F.col("position"), customers, bins).alias("f_score")), "customer_id")
 
 
 def rfm_scores(metrics: DataFrame, bins: int = 5) -> DataFrame:
@@ -95,7 +94,7 @@ def rfm_scores(metrics: DataFrame, bins: int = 5) -> DataFrame:
     out = (out.withColumn("r_score", (bins + 1) - quantile_bin(F.col("_r_lt") + 1, n_r, bins))
               .withColumn("m_score", quantile_bin(F.col("_m_lt") + 1, n_m, bins))
               .drop("_r_lt", "_m_lt"))
-    return _finish_rfm(_f_scores(out, bins))
+    return _finish_rfm(_with_f_scores(out, metrics, bins))
 
 
 def rfm_scores_approximate(metrics: DataFrame, bins: int = 5, accuracy: int = 100_000) -> DataFrame:
@@ -119,7 +118,7 @@ def rfm_scores_approximate(metrics: DataFrame, bins: int = 5, accuracy: int = 10
 
     out = (metrics.withColumn("r_score", (bins + 1) - cut_bin(F.col("recency"), r_cuts))
                   .withColumn("m_score", cut_bin(F.col("monetary").cast("double"), m_cuts)))
-    return _finish_rfm(_f_scores(out, bins))
+    return _finish_rfm(_with_f_scores(out, metrics, bins))
 
 
 def rfm_segment_counts(rfm: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from roastline.functions import stats
 from roastline.operators.customers import mean_of
-from roastline.operators.ranking import row_positions
+from roastline.operators.ranking import sorted_values, value_ranks
 from roastline.session import materialize
 
 CONTROL = "No_Promo"
@@ -176,12 +176,12 @@ SW_LARGE_SD = [-0.4803, -0.082676, 0.0030302]
 def shapiro_wilk(values: DataFrame, group: str = "promo_id") -> DataFrame:
     """Shapiro-Wilk W and p-value per group and metric (Royston's AS R94).
 
-    Rows are ranked within their group by the distributed rank helper; the normal
+    The sorted values of each group come from the distributed rank helper; the normal
     scores, their sum of squares and the weighted sum are aggregations. Groups with
     fewer than three values or no spread get NULL.
     """
     keys = [group, "metric"]
-    ranked = row_positions(values, ["x"], keys, out_col="i")
+    ranked = sorted_values(values, "x", keys, out_col="i")
     sizes = values.groupBy(*keys).agg(F.count("x").alias("n"), F.avg("x").alias("_mean"))
     ranked = materialize(ranked.join(sizes, keys))
     n = F.col("n").cast("double")
@@ -255,14 +255,13 @@ def _comparison(group_col: Column) -> Column:
 
 
 def group_medians(values: DataFrame, group: str = "promo_id") -> DataFrame:
-    """Exact median per group and metric from distributed order statistics."""
+    """Exact median per group and metric, from the counts of distinct values."""
     keys = [group, "metric"]
-    ranked = row_positions(values, ["x"], keys, out_col="_i")
     sizes = values.groupBy(*keys).agg(F.count("x").alias("_n"))
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.ceil((F.col("_n") + 1) / 2)
-    mid = ranked.join(sizes, keys).filter((F.col("_i") == lo) | (F.col("_i") == hi))
-    return mid.groupBy(*keys).agg(F.avg("x").alias("median"))
+    low, high = F.floor((F.col("_n") + 1) / 2), F.ceil((F.col("_n") + 1) / 2)
+    last = F.col("before") + F.col("rows")
+    middle = value_ranks(values, "x", keys).join(sizes, keys).filter((F.col("before") < high) & (last >= low))
+    return middle.groupBy(*keys).agg(F.avg("x").alias("median"))
 
 
 def levene_test(grain: DataFrame, control: str = CONTROL, metrics=METRICS,

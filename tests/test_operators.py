@@ -13,7 +13,7 @@ from roastline.operators import behaviour as B
 from roastline.operators import cleaning, marts, quality, staging
 from roastline.operators import customers as C
 from roastline.operators import promotions as P
-from roastline.operators.ranking import count_smaller, row_positions
+from roastline.operators.ranking import count_smaller, row_positions, sorted_values
 from roastline.sources.schemas import ORDER_LINES, SHOP_ORDERS
 
 D = dt.date
@@ -205,6 +205,27 @@ def test_rank_helper_with_one_hot_value(spark):
     assert pos == {i: k + 1 for k, (i, _) in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))}
 
 
+def test_sorted_values_split_a_hot_value(spark, monkeypatch):
+    monkeypatch.setattr("roastline.operators.ranking.SPREAD_ROWS", 50)
+    rnd = random.Random(3)
+    rows = [("a", 2.0 if i % 2 else float(rnd.randint(0, 9))) for i in range(500)] + [("b", None), ("b", 1.5)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(4)
+    found = sorted_values(df, "v", ["g"], buckets=3)
+    assert sorted((r.position, r.v) for r in found.filter("g = 'a'").collect()) == list(
+        enumerate(sorted(v for g, v in rows if g == "a"), 1))
+    assert [tuple(r) for r in found.filter("g = 'b'").collect()] == [("b", 1.5, 1)]
+    tasks = found.filter("v = 2").groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 1
+
+
+def test_medians_of_tied_values(spark):
+    rows = [("odd", x) for x in (1.0, 2.0, 2.0)] + [("even", x) for x in (1.0, 1.0, 4.0, 9.0)]
+    rows += [("tied", x) for x in (0.0, 3.0, 3.0, 3.0)] + [("one", 7.0)]
+    values = spark.createDataFrame([(g, "m", x) for g, x in rows], "promo_id string, metric string, x double")
+    assert {r.promo_id: r.median for r in P.group_medians(values).collect()} == {
+        "odd": 2.0, "even": 2.5, "tied": 3.0, "one": 7.0}
+
+
 def test_onboarding_bucket_ends(spark):
     cust = spark.createDataFrame([(1, D(2024, 1, 1))], "customer_id long, join_date date")
     gaps = [-1, 0, 7, 8, 14, 15, 30, 31]
