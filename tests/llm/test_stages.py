@@ -106,9 +106,9 @@ def test_token_ids_equal_those_of_the_tokenizer_file():
 
     path = jobs.tokenizer_path()
     reference = Reference.from_file(path)
-    reference.encode_special_tokens = True
     own = Tokenizer(read_ranks(path))
-    for text in [*odd_texts(), "it's  two\n\n gaps \n", "<|endoftext|> 12a'LL don't", "­ x"]:
+    for text in [*odd_texts(), "it's  two\n\n gaps \n", "<|endoftext| >",
+                 "one <|endoftext|>two<|endoftext|><|endoftext|>  three  <|endoftext|>\n", "<|endoftext|> 12a'LL don't", "­ x"]:
         assert own.encode(text or "") == reference.encode(text or "", add_special_tokens=False).ids
 
 
