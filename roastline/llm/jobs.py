@@ -12,8 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastline.llm import language
+from roastline.llm.alignment import alignment_scores
 from roastline.llm.decontamination import find_contamination
 from roastline.llm.exact_dedup import exact_duplicates
+from roastline.llm.main_text import extract_main_text
+from roastline.llm.manifest import fold, merkle_manifest, row_digest, siblings
 from roastline.llm.packing import pack_documents
 from roastline.llm.passage_dedup import repeated_passages
 from roastline.llm.personal_data import KINDS, find_personal_data
@@ -127,3 +130,35 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     found = quality_scores(docs, docs.join(labels, "doc_id"), ["source", "lang"])
     return found.select("doc_id", held_out(4, 2).alias("held_out"), "score",
                         (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence", "site_share")
+
+
+def token_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the byte-level and the sentence-piece tokens of every document overlap."""
+    return alignment_scores(table(spark, source_dir, "documents"), tokenizer_path(),
+                            os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def dataset_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's place in the dataset's Merkle tree, and whether its path leads to the root.
+
+    To show that the manifest notices changes, the length recorded for about a seventh of the
+    documents is raised by one before their path is followed.
+    """
+    docs = table(spark, source_dir, "documents")
+
+    def leaf(n_chars: Column) -> Column:
+        return row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    altered = (F.crc32(F.col("doc_id").cast("string")) % 7 == 0) & F.col("n_chars").isNotNull()
+    leaves = docs.select("doc_id", "lang", leaf(F.col("n_chars")).alias("leaf"),
+                         F.when(altered, leaf(F.col("n_chars") + 1)).alias("altered"))
+    folded = fold(F.coalesce("altered", "leaf"), F.col("path"))
+    return merkle_manifest(leaves).withColumn("folded_root", folded).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings(F.col("path")), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(table(spark, source_dir, "pages")).select(
+        "page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"), "n_template")
