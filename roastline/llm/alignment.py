@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from roastline.llm.storage import store
 from roastline.llm.tokens import Tokenizer, read_ranks
 
-BLOCK_CHARS = 4_000_000  # texts walked together
+BLOCK_CHARS = 1_000_000  # texts walked together
 LANE_TOKENS = 512        # long documents are walked in several places at once
 PAIR = 1 << 32           # a pair of IDs is one number: A's times this, plus B's
 
