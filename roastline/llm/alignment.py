@@ -19,8 +19,8 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -63,6 +63,12 @@ def walk(ends_a: np.ndarray, ends_b: np.ndarray, starts: np.ndarray) -> tuple[np
     return place[order], order - place[order]
 
 
+@lru_cache
+def _marked_ids(bits: int) -> pa.LargeStringArray:
+    """All IDs of so many bits as text, each followed by a comma, a bar and a semicolon."""
+    return pa.array([f"{i}{mark}" for i in range(1 << bits) for mark in ",|;"], pa.large_string())
+
+
 def groups_text(ids_a: np.ndarray, ids_b: np.ndarray, cut_a: np.ndarray, cut_b: np.ndarray) -> tuple[memoryview, np.ndarray]:
     """The groups between cuts as text, ``a1,a2|b1;a3|b2,b3;``, and where each group ends.
 
@@ -75,9 +81,7 @@ def groups_text(ids_a: np.ndarray, ids_b: np.ndarray, cut_a: np.ndarray, cut_b:
     ids, mark = np.empty(len(ids_a) + len(ids_b), np.int32), np.zeros(len(ids_a) + len(ids_b), np.int8)
     ids[place_a], ids[place_b] = ids_a, ids_b
     mark[place_a[cut_a]], mark[place_b[cut_b]] = 1, 2
-    marks = pa.DictionaryArray.from_arrays(pa.array(mark), pa.array([",", "|", ";"], pa.large_string()))
-    joined = pc.binary_join_element_wise(
-        pa.array(ids).cast(pa.large_string()), marks.cast(pa.large_string()), pa.scalar("", pa.large_string()))
+    joined = _marked_ids(int(ids.max(initial=0)).bit_length()).take(pa.array(3 * ids + mark))
     _, offsets, data = joined.buffers()
     return memoryview(data or b""), np.frombuffer(offsets, np.int64)[last_a + last_b]
 
@@ -240,8 +244,8 @@ def alignment_scores(docs: DataFrame, tokenizer_path: str, model_path: str, id_c
         for number, (ids, texts) in enumerate(_blocks(batches, block_chars)):
             found = aligner.links(texts)
             groups, digests = found.digests()
-            pairs, links, times = np.unique(found.a[found.at_a] * PAIR + found.b[found.at_b],
-                                            return_inverse=True, return_counts=True)
+            links, pairs = pd.factorize(found.a[found.at_a] * PAIR + found.b[found.at_b])
+            times = np.bincount(links, minlength=len(pairs))
             ends = np.append(0, np.cumsum(found.per_text(found.at_a)))
             documents = pa.StructArray.from_arrays(
                 [pa.array(ids, id_type), *map(pa.array, (found.n_a, found.n_b, groups)), pa.array(digests, pa.string()),
