@@ -21,7 +21,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -32,9 +32,7 @@ BLOCK_CHARS = 1_000_000  # texts walked together
 LANE_TOKENS = 512        # long documents are walked in several places at once
 PAIR = 1 << 32           # a pair of IDs is one number: A's times this, plus B's
 
-DOCUMENT = ("struct<doc_id:{id},n_a:bigint,n_b:bigint,n_groups:bigint,groups_sha256:string,"
-            "links:array<int>>")
-BLOCK = "block bigint, documents array<{document}>, pairs array<bigint>, times array<bigint>"
+COUNTS = "doc_id {id}, n_a bigint, n_b bigint, n_groups bigint"
 
 
 def walk(ends_a: np.ndarray, ends_b: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -197,9 +195,6 @@ def token_links(docs: DataFrame, tokenizer_path: str, model_path: str, id_col: s
 
     id_type = to_arrow_type(docs.schema[id_col].dataType)
 
-    def lists(values: np.ndarray, sizes: np.ndarray, kind: pa.DataType = pa.int32()) -> pa.ListArray:
-        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values, kind))
-
     def link(batches):
         for ids, texts in _blocks(batches):
             found = aligner.links(texts)
@@ -208,9 +203,9 @@ def token_links(docs: DataFrame, tokenizer_path: str, model_path: str, id_col: s
             cuts = found.ends_a[found.at_a[found.cut]]
             start = np.append(0, cuts)[np.cumsum(n_cuts) - n_cuts]  # every text ends with a cut
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, id_type), lists(found.a, found.n_a), lists(found.b, found.n_b),
-                 lists(found.at_a - before_a, n_links), lists(found.at_b - before_b, n_links),
-                 lists(cuts - np.repeat(start, n_cuts), n_cuts, pa.int64())],
+                [pa.array(ids, id_type), _lists(found.a, found.n_a), _lists(found.b, found.n_b),
+                 _lists(found.at_a - before_a, n_links), _lists(found.at_b - before_b, n_links),
+                 _lists(cuts - np.repeat(start, n_cuts), n_cuts, pa.int64())],
                 ["doc_id", "ids_a", "ids_b", "links_a", "links_b", "cuts"])
 
     kind = docs.schema[id_col].dataType.simpleString()
@@ -235,7 +230,7 @@ def alignment_scores(docs: DataFrame, tokenizer_path: str, model_path: str, id_c
     """
     aligner = _read_aligner(tokenizer_path, model_path)
     id_type = to_arrow_type(docs.schema[id_col].dataType)
-    document = DOCUMENT.format(id=docs.schema[id_col].dataType.simpleString())
+    counts = COUNTS.format(id=docs.schema[id_col].dataType.simpleString())
 
     def align(batches):
         from pyspark import TaskContext
@@ -246,32 +241,47 @@ def alignment_scores(docs: DataFrame, tokenizer_path: str, model_path: str, id_c
             groups, digests = found.digests()
             links, pairs = pd.factorize(found.a[found.at_a] * PAIR + found.b[found.at_b])
             times = np.bincount(links, minlength=len(pairs))
-            ends = np.append(0, np.cumsum(found.per_text(found.at_a)))
-            documents = pa.StructArray.from_arrays(
-                [pa.array(ids, id_type), *map(pa.array, (found.n_a, found.n_b, groups)), pa.array(digests, pa.string()),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(links, pa.int32()))],
-                ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
+            rest = [None] * (len(ids) - 1)  # the block's pairs stand on its first row
             yield pa.RecordBatch.from_arrays(
-                [pa.array([task + number]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), documents),
-                 *(pa.array([x], pa.list_(pa.int64())) for x in (pairs, times))],
-                ["block", "documents", "pairs", "times"])
+                [pa.array(ids, id_type), *map(pa.array, (found.n_a, found.n_b, groups)), pa.array(digests, pa.string()),
+                 pa.array(np.full(len(ids), task + number)), _lists(links, found.per_text(found.at_a)),
+                 *(pa.array([x, *rest], pa.list_(pa.int64())) for x in (pairs, times))],
+                ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "block", "links", "pairs", "times"])
 
-    blocks = store(docs.select(F.col(id_col), F.col(text_col)).mapInArrow(align, BLOCK.format(document=document)))
-    own = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "times")).alias("place", "own")) \
+    rows = store(docs.select(F.col(id_col), F.col(text_col)).mapInArrow(
+        align, f"{counts}, groups_sha256 string, block bigint, links array<int>, pairs array<bigint>, times array<bigint>"))
+    own = rows.where("pairs IS NOT NULL").select("block", F.posexplode(F.arrays_zip("pairs", "times")).alias("place", "own")) \
         .select("block", "place", "own.pairs", "own.times")
-    counts = own.groupBy("pairs").agg(F.sum("times").alias("n"))
+    totals = own.groupBy("pairs").agg(F.sum("times").alias("n"))
     # An ID B meets at most as many IDs A as there are.
     highest = F.max("n").over(Window.partitionBy(F.col("pairs") % PAIR))
-    counts = counts.select("pairs", "n", (F.col("n") == highest).cast("int").alias("best"))
-    known = own.join(counts, "pairs").groupBy("block").agg(
+    totals = totals.select("pairs", "n", (F.col("n") == highest).cast("int").alias("best"))
+    known = own.join(totals, "pairs").groupBy("block").agg(
         F.sort_array(F.collect_list(F.struct("place", "n", "best"))).alias("known")) \
         .select("block", F.col("known.n").alias("n"), F.col("known.best").alias("best"))
+    # Each block's counts come before its documents.
+    dealt = rows.drop("pairs", "times").unionByName(known, allowMissingColumns=True) \
+        .repartition("block").sortWithinPartitions("block", F.col("n").isNull())
+    return dealt.mapInArrow(_added_up, f"{counts}, n_links bigint, n_best bigint, count_sum bigint, groups_sha256 string")
+
 
-    def added(links: Column, values: str) -> Column:
-        return F.aggregate(links, F.lit(0).cast("bigint"), lambda total, i: total + F.col(values)[i])
+def _lists(values: np.ndarray, sizes: np.ndarray, kind: pa.DataType | None = None) -> pa.ListArray:
+    ends = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
+    return pa.ListArray.from_arrays(ends, pa.array(values, kind or pa.int32()))
 
-    scored = F.transform("documents", lambda d: F.struct(
-        d["doc_id"].alias("doc_id"), *(d[c].alias(c) for c in ("n_a", "n_b", "n_groups")),
-        F.size(d["links"]).cast("bigint").alias("n_links"), added(d["links"], "best").alias("n_best"),
-        added(d["links"], "n").alias("count_sum"), d["groups_sha256"].alias("groups_sha256")))
-    return blocks.join(known, "block", "left").select(F.inline(scored))
+
+def _added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's links with the counts of its block, which come first."""
+    values = np.zeros((2, 0), np.int64)
+    for batch in batches:
+        starts = np.flatnonzero(batch.column("n").is_valid())
+        for start, stop in zip([-1, *starts], [*starts, len(batch)]):
+            if start >= 0:
+                values = np.stack([batch.column(c)[int(start)].values.to_numpy() for c in ("best", "n")])
+            rows = batch.slice(start + 1, stop - start - 1)
+            links = rows.column("links")
+            ends = np.cumsum(np.append(0, links.value_lengths().to_numpy()))
+            sums = np.append([[0], [0]], np.cumsum(values[:, links.flatten().to_numpy()], axis=1), axis=1)[:, ends]
+            yield pa.RecordBatch.from_arrays(
+                [*rows.columns[:4], *map(pa.array, (np.diff(ends), *np.diff(sums))), rows.column("groups_sha256")],
+                ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
