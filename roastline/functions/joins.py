@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DIMENSION_ROW_LIMIT = 200_000
+DIMENSION_BYTES = 16 << 20
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
+def broadcast_if_bounded(df: DataFrame, max_bytes: int = DIMENSION_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when the files it reads are small enough.
 
-    The check reads at most ``max_rows + 1`` rows, each time, as a table may have grown. A
-    larger table is returned unmarked, and Spark falls back to a shuffled join (AQE may
-    still broadcast it at run time if its real size turns out small).
+    The size is the optimizer's, from the files as they are now, so no job runs for it. A
+    larger table, or one of unknown size, is returned unmarked: Spark then falls back to a
+    shuffled join, or broadcasts the side at run time if it turns out small.
     """
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return F.broadcast(df) if size <= max_bytes else df

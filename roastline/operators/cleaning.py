@@ -14,16 +14,13 @@ ORDER_MATCH_COLS = ["customer_id", "store_location_id", "promo_id", "order_date"
 def dedup_unique_only(df: DataFrame, keys: list[str]) -> DataFrame:
     """Keep rows whose key occurs exactly once; every copy of a repeated key goes.
 
-    Rows with a NULL key are dropped too. Written as a grouped count rather than a
-    window, so map-side partial aggregation collapses a heavily repeated key before
-    the shuffle instead of sending all its copies to one task.
+    Rows with a NULL key are dropped too. Only the keys are counted, which leaves the few
+    repeated ones; the rows themselves go through a single anti join, and no text is
+    carried through an aggregate.
     """
-    others = [c for c in df.columns if c not in keys]
-    grouped = (df.filter(_all_not_null(keys))
-                 .groupBy(*keys)
-                 .agg(F.count(F.lit(1)).alias("_copies"),
-                      *[F.first(c).alias(c) for c in others]))
-    return grouped.filter(F.col("_copies") == 1).select(*df.columns)
+    present = df.filter(_all_not_null(keys))
+    repeated = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies")).filter("_copies > 1")
+    return present.join(repeated.select(*keys), keys, "left_anti").select(*df.columns)
 
 
 def _all_not_null(keys: list[str]):

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -42,11 +44,14 @@ def check_non_negative(orders: DataFrame, col: str = "total_amount") -> DataFram
     return orders.filter(F.col(col) < 0).select("order_id", "customer_id", col)
 
 
+def _bad_order_dates(as_of) -> Column:
+    limit = F.lit(as_of).cast("date") if as_of is not None else F.current_date()
+    return (F.col("first_order") > F.col("last_order")) | (F.col("last_order") > limit)
+
+
 def check_order_dates(customer_dim: DataFrame, as_of=None) -> DataFrame:
     """First order after last order, or last order after ``as_of`` (default today)."""
-    limit = F.lit(as_of).cast("date") if as_of is not None else F.current_date()
-    bad = (F.col("first_order") > F.col("last_order")) | (F.col("last_order") > limit)
-    return customer_dim.filter(bad).select("customer_id", "first_order", "last_order")
+    return customer_dim.filter(_bad_order_dates(as_of)).select("customer_id", "first_order", "last_order")
 
 
 def check_order_before_join(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -61,43 +66,67 @@ def check_order_before_join(orders: DataFrame, customers: DataFrame) -> DataFram
 ACCEPTED_CATEGORIES = ("Bakery", "Coffee", "Food", "Tea", "Chocolate", "Cold")
 
 
+def _failures(counts: dict[str, Column]) -> Column:
+    """One row per test from an aggregate's counts."""
+    return F.inline(F.array(*[F.struct(F.lit(name).alias("test_name"), F.coalesce(n, F.lit(0)).alias("failures"))
+                              for name, n in counts.items()]))
+
+
+def _key_and_row_tests(df: DataFrame, key: str, keys: dict[str, Column], rows: dict[str, Column]) -> DataFrame:
+    """Run a table's tests of its key and of single rows in one pass.
+
+    ``rows`` maps tests to the rows that fail them, ``keys`` to the keys that do, by the key and
+    the ``copies`` it has. Rows are summed up per key before they are dealt out.
+    """
+    names = {test: f"_rows{k}" for k, test in enumerate(rows)}
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("copies"),
+                                  *[F.count_if(failed).alias(names[test]) for test, failed in rows.items()])
+    return per_key.agg(F.array(*[F.count_if(failed) for failed in keys.values()],
+                               *[F.sum(names[test]) for test in rows]).alias("n")).select(
+        _failures({test: F.col("n")[k] for k, test in enumerate([*keys, *rows])}))
+
+
 def quality_report(spark: SparkSession, marts: dict[str, DataFrame], as_of=None) -> DataFrame:
     """Run the build's sixteen data tests over the marts; one row per test.
 
     ``marts`` maps mart names (fct_orders, dim_customers, dim_menu_items,
-    fct_experiment_assignments, dim_campaigns) to DataFrames. Each test counts its
-    violations with one aggregation; the counts are combined into one small table,
-    and a failing test never stops the others.
+    fct_experiment_assignments, dim_campaigns) to DataFrames. ``failures`` counts what the
+    single checks above would return, but each mart is read once for all tests of its keys
+    and rows; tests against another table or a list of values follow on their own.
     """
     fo, dc, dm = marts["fct_orders"], marts["dim_customers"], marts["dim_menu_items"]
     fa, dcp = marts["fct_experiment_assignments"], marts["dim_campaigns"]
-    tests = [
-        ("unique:dim_customers.customer_id", check_unique(dc, "customer_id")),
-        ("not_null:dim_customers.customer_id", check_not_null(dc, "customer_id")),
-        ("unique:fct_orders.order_id", check_unique(fo, "order_id")),
-        ("not_null:fct_orders.order_id", check_not_null(fo, "order_id")),
-        ("unique:dim_menu_items.menu_item_id", check_unique(dm, "menu_item_id")),
-        ("not_null:dim_menu_items.menu_item_id", check_not_null(dm, "menu_item_id")),
-        ("not_null:fct_orders.customer_id", check_not_null(fo, "customer_id")),
-        ("not_null:fct_experiment_assignments.customer_id", check_not_null(fa, "customer_id")),
-        ("not_null:fct_experiment_assignments.campaign_id", check_not_null(fa, "campaign_id")),
-        ("relationships:fct_orders.customer_id", check_relationship(fo, "customer_id", dc, "customer_id")),
-        ("relationships:fct_experiment_assignments.customer_id",
-         check_relationship(fa, "customer_id", dc, "customer_id")),
-        ("relationships:fct_experiment_assignments.campaign_id",
-         check_relationship(fa, "campaign_id", dcp, "campaign_id")),
-        ("accepted_values:dim_menu_items.category",
-         check_accepted_values(dm, "category", ACCEPTED_CATEGORIES)),
-        ("duplicate_order_check", check_duplicate_orders(fo)),
-        ("negative_total_check", check_non_negative(fo)),
-        ("order_date_sanity_check", check_order_dates(dc, as_of)),
+    missing = {c: F.col(c).isNull() for c in ("order_id", "customer_id", "menu_item_id", "campaign_id")}
+    repeated = F.col("copies") > 1
+    counted = [
+        _key_and_row_tests(
+            fo, "order_id",
+            {"unique:fct_orders.order_id": repeated & ~missing["order_id"], "duplicate_order_check": repeated},
+            {"not_null:fct_orders.order_id": missing["order_id"],
+             "not_null:fct_orders.customer_id": missing["customer_id"],
+             "negative_total_check": F.col("total_amount") < 0}),
+        _key_and_row_tests(
+            dc, "customer_id", {"unique:dim_customers.customer_id": repeated & ~missing["customer_id"]},
+            {"not_null:dim_customers.customer_id": missing["customer_id"],
+             "order_date_sanity_check": _bad_order_dates(as_of)}),
+        _key_and_row_tests(
+            dm, "menu_item_id", {"unique:dim_menu_items.menu_item_id": repeated & ~missing["menu_item_id"]},
+            {"not_null:dim_menu_items.menu_item_id": missing["menu_item_id"]}),
+        fa.agg(F.array(F.count_if(missing["customer_id"]), F.count_if(missing["campaign_id"])).alias("n")).select(
+            _failures({"not_null:fct_experiment_assignments.customer_id": F.col("n")[0],
+                       "not_null:fct_experiment_assignments.campaign_id": F.col("n")[1]})),
     ]
-    counted = None
-    for name, violations in tests:
-        one = violations.agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(name).alias("test_name"), "failures")
-        counted = one if counted is None else counted.unionByName(one)
-    return counted.withColumn("passed", F.col("failures") == 0)
+    for name, violations in (
+            ("relationships:fct_orders.customer_id", check_relationship(fo, "customer_id", dc, "customer_id")),
+            ("relationships:fct_experiment_assignments.customer_id",
+             check_relationship(fa, "customer_id", dc, "customer_id")),
+            ("relationships:fct_experiment_assignments.campaign_id",
+             check_relationship(fa, "campaign_id", dcp, "campaign_id")),
+            ("accepted_values:dim_menu_items.category",
+             check_accepted_values(dm, "category", ACCEPTED_CATEGORIES))):
+        counted.append(violations.agg(F.count(F.lit(1)).alias("failures")).select(
+            F.lit(name).alias("test_name"), "failures"))
+    return reduce(DataFrame.unionByName, counted).withColumn("passed", F.col("failures") == 0)
 
 
 def cleaning_comparison(before_after: list[tuple[str, DataFrame, DataFrame]]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from roastline.operators import cleaning
 from roastline.operators import quality as Q
 from roastline.plans.inputs import ShopTables
+from roastline.session import materialize
 from roastline.sources.marts import publish_and_reload
 
 
@@ -54,6 +55,7 @@ def order_before_join_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The build's sixteen data tests on the marts, stored as ``data_quality_report``."""
     t = ShopTables(spark, source_dir)
+    t.orders_fact = materialize(t.orders_fact)
     marts = {"fct_orders": t.orders_fact, "dim_customers": t.customer_dimension,
              "dim_menu_items": t.menu_dimension, "fct_experiment_assignments": t.assignments_fact,
              "dim_campaigns": t.campaign_dimension}
