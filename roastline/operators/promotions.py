@@ -314,6 +314,24 @@ def glass_delta(grain: DataFrame, control: str = CONTROL, metrics=METRICS,
     return welch_test(grain, control, metrics, group=group).select("comparison", "metric", "glass_delta")
 
 
+def promo_study(orders: DataFrame) -> DataFrame:
+    """Each promotion's test results next to the checks that say whether to trust them.
+
+    One row per promotion and metric, each against no promotion: Welch's test and Glass's delta,
+    whether the promotion's values look normal and vary as much as the control's, and how many of
+    its orders come from customers who used it more than once.
+    """
+    grain = materialize(customer_grain(orders))
+    group = _comparison(F.col("promo_id")).alias("comparison")
+    shares = repeat_customer_share(orders).select(group, "repeat_share")
+    normal = distribution_checks(grain).select(group, "metric", "normal")
+    variances = levene_test(grain).select("comparison", "metric", "equal_variance")
+    return welch_test(grain).join(shares, "comparison", "left").join(normal, ["comparison", "metric"], "left") \
+        .join(variances, ["comparison", "metric"], "left") \
+        .select("comparison", "metric", "n_test", "n_control", "repeat_share", "normal", "equal_variance",
+                "mean_diff", "p_value", "glass_delta", "significant")
+
+
 def exposure_sessions(exposures: DataFrame, gap_minutes: int = 30,
                       keys: tuple[str, ...] = ("customer_id", "campaign_id")) -> DataFrame:
     """Exposures grouped into sessions per customer and campaign: a new session starts

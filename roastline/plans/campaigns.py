@@ -70,3 +70,13 @@ def experiment_readout(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spend in the 30 days after assignment, variant B against A, per campaign."""
     t = ShopTables(spark, source_dir)
     return attribution.experiment_readout(t.orders_fact, t.assignments_fact)
+
+
+def promo_study(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every promotion's test results with their checks, all from one stored order fact; also
+    written as a header CSV file."""
+    t = ShopTables(spark, source_dir)
+    orders = publish_and_reload(spark, t.orders_fact, t.out_root, "fct_orders")
+    study = publish_and_reload(spark, P.promo_study(orders), t.out_root, "promo_study")
+    write_csv(study.coalesce(1), new_version(t.out_root, "promo_study_csv"))
+    return study

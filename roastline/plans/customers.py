@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roastline.operators import churn
+from roastline.operators import buyers, churn, returning
 from roastline.operators import customers as C
 from roastline.plans.inputs import ShopTables
 from roastline.session import materialize
@@ -77,3 +77,15 @@ def churn_risk_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's chance to order again within 30 days, next to what happened."""
     orders = ShopTables(spark, source_dir).orders_fact
     return churn.return_probabilities(materialize(orders.select("customer_id", "order_date")))
+
+
+def second_order_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How soon new customers order again, won with or without a promotion."""
+    return returning.second_order_time(ShopTables(spark, source_dir).orders_fact)
+
+
+def buyers_by_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct buyers per store and range of months, from the stored ``daily_buyers`` summaries."""
+    t = ShopTables(spark, source_dir)
+    daily = publish_and_reload(spark, buyers.daily_buyers(t.orders_fact), t.out_root, "daily_buyers")
+    return buyers.buyers_in_ranges(daily, buyers.month_ranges(daily))

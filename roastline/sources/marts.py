@@ -26,8 +26,7 @@ def new_version(root: str, name: str) -> str:
     return f"{mart_path(root, name)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def current_version(spark: SparkSession, root: str, name: str) -> str:
-    """The folder of the newest complete version of a mart."""
+def _newest_version(spark: SparkSession, root: str, name: str) -> str | None:
     context = spark.sparkContext
     folder = context._jvm.org.apache.hadoop.fs.Path(mart_path(root, name))
     files = folder.getFileSystem(context._jsc.hadoopConfiguration())
@@ -35,7 +34,19 @@ def current_version(spark: SparkSession, root: str, name: str) -> str:
     for version in sorted(versions, key=lambda v: v.getName(), reverse=True):
         if files.exists(context._jvm.org.apache.hadoop.fs.Path(version, _DONE)):
             return version.toString()
-    raise FileNotFoundError(f"no complete version of the mart {mart_path(root, name)}")
+    return None
+
+
+def has_mart(spark: SparkSession, root: str, name: str) -> bool:
+    return _newest_version(spark, root, name) is not None
+
+
+def current_version(spark: SparkSession, root: str, name: str) -> str:
+    """The folder of the newest complete version of a mart."""
+    version = _newest_version(spark, root, name)
+    if version is None:
+        raise FileNotFoundError(f"no complete version of the mart {mart_path(root, name)}")
+    return version
 
 
 def publish_table(df: DataFrame, root: str, name: str, fmt: str = "parquet",

@@ -38,6 +38,8 @@ OFFER_CAMPAIGNS = _struct(("CampaignID", L), ("Name", S), ("TargetSegment", S),
 EXTERNAL_FACTORS = _struct(("FactDate", DT), ("LocationID", L), ("Weather", S), ("HiTemp", I),
                            ("LoTemp", I), ("LocalEvent", S))
 INVENTORY = _struct(("LocationID", L), ("MenuItemID", L), ("SnapshotDate", DT), ("OnHandQty", I))
+MEMBER_SNAPSHOTS = _struct(("CustomerID", L), ("SnapshotDate", DT), ("DeliveredAt", TS), ("SegmentID", L),
+                           ("EmailOptIn", T.BooleanType()))
 
 RAW_SCHEMAS = {
     "shop_customers": SHOP_CUSTOMERS,
@@ -53,4 +55,5 @@ RAW_SCHEMAS = {
     "offer_campaigns": OFFER_CAMPAIGNS,
     "external_factors": EXTERNAL_FACTORS,
     "inventory": INVENTORY,
+    "member_snapshots": MEMBER_SNAPSHOTS,
 }

@@ -8,6 +8,8 @@ is recomputed for the customer buckets the batch touches only.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,8 +50,8 @@ def with_bucket_markers(spark: SparkSession, rows: DataFrame, touched: list[int]
 
 
 def merge_order_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landing: str,
-                      output: str, buckets: int = 16, within_s: int = 5) -> None:
-    """Fold one batch of staged orders into the deduplicated order table.
+                      output: str, buckets: int = 16, within_s: int = 5) -> list[int]:
+    """Fold one batch of staged orders into the deduplicated order table; returns the changed buckets.
 
     1. Land the batch under its batch id (re-running a batch replaces its own files).
     2. The buckets touched are those holding any landed row of the batch's order IDs.
@@ -66,7 +68,7 @@ def merge_order_batch(spark: SparkSession, batch: DataFrame, batch_id: int, land
     nulls = [r[0] for r in staged.filter(F.col("order_id").isNull()).select("_bucket").distinct().collect()]
     touched = sorted(set(touched) | set(nulls))
     if not touched:
-        return
+        return []
     in_touched = landed.filter(F.col("_bucket").isin(touched))
     bucket_ids = in_touched.select("order_id").filter(F.col("order_id").isNotNull()).distinct()
     candidates = landed.join(bucket_ids, "order_id", "left_semi").select(*ORDER_COLS)
@@ -75,18 +77,24 @@ def merge_order_batch(spark: SparkSession, batch: DataFrame, batch_id: int, land
     kept = dedup_double_submits(earliest.drop("_bucket"), within_s=within_s) \
         .withColumn("_bucket", _bucket(buckets))
     replace_partitions(with_bucket_markers(spark, kept, touched), output, ["_bucket"])
+    return touched
 
 
 def filter_order_stream(spark: SparkSession, source_dir: str, landing: str, output: str,
                         checkpoint_dir: str, buckets: int = 16, max_files_per_trigger: int = 1000,
-                        max_batches: int | None = None) -> None:
-    """Run the order stream until all available files are processed (or ``max_batches``)."""
+                        max_batches: int | None = None,
+                        after_merge: Callable[[list[int]], None] = lambda touched: None) -> None:
+    """Run the order stream until all available files are processed (or ``max_batches``).
+
+    ``after_merge`` gets the buckets that a batch changed. It runs again with the batch if the
+    stream is stopped in between.
+    """
     raw = (spark.readStream.schema(SHOP_ORDERS).option("maxFilesPerTrigger", max_files_per_trigger)
                 .parquet(source_dir))
     staged = stg_orders(raw)
 
     def process(batch_df: DataFrame, batch_id: int) -> None:
-        merge_order_batch(spark, batch_df, batch_id, landing, output, buckets)
+        after_merge(merge_order_batch(spark, batch_df, batch_id, landing, output, buckets))
 
     query = (staged.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
                    .trigger(availableNow=True).start())

@@ -10,7 +10,7 @@ import duckdb
 
 RAW_TABLES = ("shop_customers", "shop_orders", "order_lines", "payments", "exposure_log",
               "experiment_assignments", "menu", "customer_segments", "store_locations", "promotions",
-              "offer_campaigns", "external_factors", "inventory")
+              "offer_campaigns", "external_factors", "inventory", "member_snapshots")
 
 
 def duckdb_rows(sql: str, source_dir: str) -> tuple[list[str], list[tuple]]:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from roastline.plans import behaviour, campaigns, customers, quality, warehouse
+from roastline.plans import behaviour, campaigns, customers, members, quality, warehouse
 from roastline.plans.oracles import oracle_queries
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
@@ -16,7 +16,8 @@ JOBS = {
         "orders_dedup_earliest", "orders_dedup_double_submits", "item_margin", "stock_cover")},
     **{name: getattr(customers, name) for name in (
         "rfm_segmentation", "cohort_retention", "customer_lifetime_value", "store_ltv", "headline_kpis",
-        "seasonal_buyer_value", "weekly_store_revenue")},
+        "seasonal_buyer_value", "weekly_store_revenue", "second_order_time")},
+    "member_history": members.member_history,
     **{name: getattr(campaigns, name) for name in (
         "promo_summary", "customer_grain", "repeat_customer_share", "exposure_lift",
         "exposure_lift_first_touch", "campaign_exposure_sessions", "campaign_attribution")},
