@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from roastline.llm.fm_index import FMIndex
 
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 2_000_000  # about 180 MB in each Python worker
 _SHARD_BYTES = 32_000_000
 # Words are runs of digits, letters and everything outside ASCII; A-Z is lowered first.
 _AS_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32
@@ -90,7 +90,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     A test phrase is ``window`` consecutive words of an item, or the whole item if it is
     shorter. Returns ``doc_id, n_words, spans, item_ids``; spans are half-open ranges of
     word positions and do not touch. Null and empty texts have no words and no spans. Rows
-    that repeat an ID are searched each, as long as the benchmark fits one block.
+    that repeat an ID, or have none, are searched and returned each.
 
     The benchmark travels to the tasks in blocks of at most about ``block_chars``
     characters. A larger one is searched block by block, each against all documents.
@@ -99,7 +99,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
                              F.col(item_text_col).alias("text")).where("text IS NOT NULL")
     total = items.agg(F.sum(F.char_length("text"))).first()[0] or 0
     blocks = -(-total // block_chars) or 1
-    source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    own = F.col(id_col)
+    if blocks > 1:  # what the blocks find is put together by ID and text
+        own = F.struct(own.alias("id"), F.xxhash64(text_col).alias("text"))
+    source = docs.select(own.alias("doc_id"), F.col(text_col).alias("text"))
     kind = source.schema["doc_id"].dataType.simpleString()
     schema = RESULT.format(id=kind)
 
@@ -113,8 +116,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
         return found
     joined = found.groupBy("doc_id").agg(
         F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"))
-    return joined.withColumn("spans", _merged("spans"))
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
+        F.expr(f"count(*) div {blocks}").alias("rows"))
+    return joined.withColumn("row", F.explode(F.sequence(F.lit(1).cast("bigint"), "rows"))).select(
+        F.col("doc_id.id").alias("doc_id"), "n_words", _merged("spans").alias("spans"), "item_ids")
 
 
 def _searcher(phrases: Phrases):

@@ -116,7 +116,7 @@ def repeated_substrings(spark: SparkSession, source_dir: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, x: n + x["end"] - x["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"),
                         F.size("spans").cast("bigint").alias("n_spans"),
-                        F.sha2("kept", 256).alias("kept_sha256"))
+                        F.sha2("kept", 256).alias("kept_sha256"), (F.size("spans") > 0).alias("repeats"))
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -125,7 +125,7 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     Documents carry no path, so a source's sections are its languages. A quarter of the
     labels is held out.
     """
-    docs = table(spark, source_dir, "documents")
+    docs = table(spark, source_dir, "documents").select("doc_id", "text", "source", "lang")
     labels = table(spark, source_dir, "labels").where(~held_out(4, 2)).select("doc_id", "quality")
     found = quality_scores(docs, docs.join(labels, "doc_id"), ["source", "lang"])
     return found.select("doc_id", held_out(4, 2).alias("held_out"), "score",

@@ -124,14 +124,18 @@ def repeated_strings(docs: DataFrame, min_bytes: int = 400, id_col: str = "doc_i
     A byte is removed if a string of ``min_bytes`` bytes (16 or more) covers it that also
     starts anywhere else in the corpus, the same document included. ``spans`` are the
     maximal removed ranges of the UTF-8 text, ``kept`` is the rest as binary. Null and empty
-    texts have 0 bytes. IDs name texts: a row that repeats another row is handled like any
-    copy, and a row without an ID stays whole.
+    texts have 0 bytes. Rows that repeat an ID, or have none, are texts of their own like any
+    other; a row that is there twice is a copy of itself.
     """
     if min_bytes < 16:
         raise ValueError("min_bytes must be 16 or more")
-    source = docs.select(F.col(id_col).alias("doc_id"),
+    named = F.col("doc_id").isNotNull() & (F.col("count") == 1)
+    unique = docs.groupBy(F.col(id_col).alias("doc_id")).count().agg(F.bool_and(named)).first()[0]
+    source = docs.select(F.col(id_col).alias("doc_id"), F.col(id_col).alias("id"),
                          F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("data"))
-    kind = source.schema["doc_id"].dataType.simpleString()
+    if not unique:  # the ID does not tell the texts apart
+        source = source.withColumn("doc_id", F.xxhash64("id", "data"))
+    kind, own_kind = (source.schema[c].dataType.simpleString() for c in ("doc_id", "id"))
 
     def parse(batches):
         for batch in _batches(batches):
@@ -149,7 +153,7 @@ def repeated_strings(docs: DataFrame, min_bytes: int = 400, id_col: str = "doc_i
                  pa.array(around, mask=unused), pa.array(place)],
                 ["doc_id", "key", "around", "place"])
 
-    rows = source.where(F.octet_length("data") >= min_bytes) \
+    rows = source.select("doc_id", "data").where(F.octet_length("data") >= min_bytes) \
         .mapInArrow(parse, f"doc_id {kind}, key bigint, around bigint, place bigint")
     again = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     rows = store(rows.join(again, "key", "left_semi"))
@@ -174,8 +178,8 @@ def repeated_strings(docs: DataFrame, min_bytes: int = 400, id_col: str = "doc_i
         F.collect_list("start").alias("starts"))
     found = marks.join(starts, "doc_id", "left").select(
         "doc_id", F.filter("marks", lambda m: m["copied"])["place"].alias("copied"), "starts")
-    return source.join(found, "doc_id", "left").select("doc_id", "data", "copied", "starts").mapInArrow(
-        _cut(min_bytes), f"doc_id {kind}, n_bytes bigint, "
+    return source.join(found, "doc_id", "left").select("id", "data", "copied", "starts").mapInArrow(
+        _cut(min_bytes), f"doc_id {own_kind}, n_bytes bigint, "
                          "spans array<struct<start:bigint,end:bigint>>, kept binary")
 
 
