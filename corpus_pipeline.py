@@ -2,7 +2,9 @@
 
 Each stage takes all documents that the one before it kept, and is written as Parquet
 before the next one reads it, so a lost executor costs one stage's work at most. Every
-stage but the last returns the columns of the documents table.
+stage but the last returns the columns of the documents table. A stage that keeps one
+document of several numbers the rows first, so that it neither needs IDs nor trusts them:
+rows that repeat an ID, or have none, are documents like any other.
 """
 
 from __future__ import annotations
@@ -18,36 +20,50 @@ from roastline.llm.decontamination import find_contamination
 from roastline.llm.exact_dedup import exact_duplicates
 from roastline.llm.packing import pack_documents
 from roastline.llm.simhash_dedup import simhash_components
+from roastline.llm.storage import store
 from roastline.session import checkpoint_root
 
 
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents stored with a number for each row, and its column."""
+    name = "row"
+    while name in docs.columns:
+        name += "_"
+    return store(docs.withColumn(name, F.monotonically_increasing_id())), name
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told: those without any letter."""
     prototypes = language.fit_prototypes(docs)
-    guess = language.language_of(F.col("text"), prototypes)
-    return docs.withColumn("guess", guess).where(
-        F.col("guess.lang") != language.UNDETERMINED).select(*docs.columns)
+    if not prototypes:  # no document names its language, so there is nothing to compare with
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language.language_of(F.col("text"), prototypes)["lang"] != language.UNDETERMINED)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the longest original of each group of equal texts."""
-    kept = exact_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the longest original of each group of equal texts, then the smallest ID there is."""
+    numbered, row = _numbered(docs)
+    key = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col(row).alias("row"))
+    found = exact_duplicates(numbered.select(key.alias("key"), "text"), "key")
+    kept = found.where("kept").select(F.col("doc_id.row").alias(row))
+    return numbered.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
-    found = simhash_components(docs, shingle=3, distance=2)
-    kept = found.where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    numbered, row = _numbered(docs)
+    found = simhash_components(numbered, shingle=3, distance=2, id_col=row)
+    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias(row))
+    return numbered.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text."""
+    numbered, row = _numbered(docs)
     found = jobs.with_contamination(
-        find_contamination(docs, jobs.table(spark, sf_dir, "benchmark")))
-    clean = found.where("NOT contaminated").select("doc_id")
-    return docs.join(clean, "doc_id", "left_semi").select(*docs.columns)
+        find_contamination(numbered, jobs.table(spark, sf_dir, "benchmark"), id_col=row))
+    clean = found.where("NOT contaminated").select(F.col("doc_id").alias(row))
+    return numbered.join(clean, row, "left_semi").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
