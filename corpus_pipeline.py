@@ -24,11 +24,17 @@ from roastline.llm.storage import store
 from roastline.session import checkpoint_root
 
 
-def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """The documents stored with a number for each row, and its column."""
+def _unused(docs: DataFrame) -> str:
+    """A name that no column of the documents has."""
     name = "row"
     while name in docs.columns:
         name += "_"
+    return name
+
+
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents stored with a number for each row, and its column."""
+    name = _unused(docs)
     return store(docs.withColumn(name, F.monotonically_increasing_id())), name
 
 
@@ -59,11 +65,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text."""
-    numbered, row = _numbered(docs)
+    row = _unused(docs)  # what is found depends on the text alone, so equal rows can share a key
+    keyed = docs.withColumn(row, F.struct(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.xxhash64("text")))
     found = jobs.with_contamination(
-        find_contamination(numbered, jobs.table(spark, sf_dir, "benchmark"), id_col=row))
+        find_contamination(keyed, jobs.table(spark, sf_dir, "benchmark"), id_col=row))
     clean = found.where("NOT contaminated").select(F.col("doc_id").alias(row))
-    return numbered.join(clean, row, "left_semi").select(*docs.columns)
+    return keyed.join(clean, row, "left_semi").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
