@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roastline.operators import attribution
+from roastline.operators import attribution, matching
 from roastline.operators import promotions as P
 from roastline.plans.inputs import ShopTables
 from roastline.sources.csv_files import write_csv
@@ -80,3 +80,13 @@ def promo_study(spark: SparkSession, source_dir: str) -> DataFrame:
     study = publish_and_reload(spark, P.promo_study(orders), t.out_root, "promo_study")
     write_csv(study.coalesce(1), new_version(t.out_root, "promo_study_csv"))
     return study
+
+
+def campaign_matched_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What members reached by each campaign spent during it, next to similar members it didn't
+    reach; each campaign's mean difference is stored as ``campaign_effects``."""
+    t = ShopTables(spark, source_dir)
+    pool = matching.campaign_members(t.customers_staged, t.orders_fact, t.exposures_fact, t.campaign_dimension)
+    matched = publish_and_reload(spark, matching.matched_effect(pool), t.out_root, "campaign_matched_members")
+    publish_and_reload(spark, matching.effect_summary(matched), t.out_root, "campaign_effects")
+    return matched
