@@ -60,16 +60,16 @@ def _matches(docs: DataFrame) -> DataFrame:
     return rows.withColumn("end", end).withColumn("start", F.col("end") - F.length("match"))
 
 
-def _uncovered(found: DataFrame) -> DataFrame:
-    """Other identifiers, each with the kind of the seed that overlaps it, if any."""
+def _instances(found: DataFrame) -> DataFrame:
+    """Seeds with their kind, and the other identifiers that no seed overlaps, without one."""
     seed = F.col("kind") != "other"
     order = Window.partitionBy(*ROW).orderBy("start", F.desc(seed), "end", "kind")
     before, after = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(1, Window.unboundedFollowing)
-    reach = F.max(F.when(seed, F.struct("end", "kind"))).over(before)
-    following = F.first(F.when(seed, F.struct("start", "kind")), ignorenulls=True).over(after)
-    return found.withColumn("reach", reach).withColumn("following", following).where(~seed).withColumn(
-        "seed", F.when(F.col("reach.end") > F.col("start"), F.col("reach.kind"))
-        .when(F.col("following.start") < F.col("end"), F.col("following.kind"))).drop("reach", "following")
+    reach = F.coalesce(F.max(F.when(seed, F.col("end"))).over(before), F.lit(0))
+    following = F.first(F.when(seed, F.col("start")), ignorenulls=True).over(after)
+    return found.withColumn("reach", reach).withColumn("following", F.coalesce(following, F.col("end"))) \
+        .where(seed | ((F.col("reach") <= F.col("start")) & (F.col("following") >= F.col("end")))) \
+        .withColumn("seed", F.when(seed, F.col("kind"))).drop("reach", "following")
 
 
 def score_patterns(edges: DataFrame, rounds: int, prior: float) -> DataFrame:
@@ -110,14 +110,14 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     source = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")) \
         .withColumn("row", F.xxhash64("text"))
     found = materialize(_matches(source).where(_valid()))
-    others = materialize(_uncovered(found).withColumn(
+    instances = materialize(_instances(found).withColumn(
         "pattern", F.explode(F.array_distinct(F.array("word", "words")))).where("pattern <> ''"))
-    edges = others.groupBy("pattern", F.col("match").alias("instance"), "seed").agg(F.count("*").alias("n"))
+    edges = instances.groupBy("pattern", F.col("match").alias("instance"), "seed").agg(F.count("*").alias("n"))
     good = score_patterns(edges, rounds, prior).where(F.col("score") >= least_score)
     best = good.groupBy("pattern").agg(F.max_by("kind", F.struct("score", "kind")).alias("found"))
     core = r"^[^\p{L}0-9+]*|[^\p{L}0-9]*$"  # punctuation around an identifier is not part of it
     lead = F.length("match") - F.length(F.regexp_replace("match", r"^[^\p{L}0-9+]*", ""))
-    learned = others.where("seed IS NULL").where(
+    learned = instances.where("seed IS NULL").where(
         F.length(F.regexp_replace("match", "[^0-9]", "")) >= least_digits).join(best, "pattern") \
         .withColumn("start", F.col("start") + lead) \
         .withColumn("end", F.col("start") + F.length(F.regexp_replace("match", core, ""))) \

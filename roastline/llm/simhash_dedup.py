@@ -1,11 +1,11 @@
 """SimHash near-duplicates by exact comparison of fingerprints in tiles.
 
 Two fingerprints that differ in at most ``r`` bits agree on at least one of ``r + 1``
-blocks of bits, so only fingerprints that share a block are compared. They lie sorted by
-population count in tiles of bounded size, and numpy compares a tile with itself or
-another by exclusive-or and bit counts; fingerprints whose population counts differ by
-more than ``r`` are skipped. A tile gives the links of a spanning forest, never all pairs,
-and Spark joins these into components.
+blocks of bits, so only fingerprints that share a block are compared. A large group is cut
+into tiles of bounded size by ranges of population counts, and tiles whose counts differ by
+more than ``r`` never meet. Numpy compares a tile with itself or a near one by exclusive-or
+and bit counts. Each pair of tiles gives the links of a spanning forest, never all pairs, and
+Spark joins these into components.
 """
 
 from __future__ import annotations
@@ -109,8 +109,36 @@ def _linked(table: pa.Table, distance: int):
     if len(table):
         key, ones, prints = (table.column(c).to_numpy() for c in ("tile", "ones", "fingerprint"))
         links = near_links(key, ones, prints.view(np.uint64), distance)
-        own = table.column("node").combine_chunks()
-        yield pa.RecordBatch.from_arrays([own.take(pa.array(links[:, k])) for k in (0, 1)], ["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array(prints[links[:, k]]) for k in (0, 1)], ["a", "b"])
+
+
+def tile_pairs(nodes: DataFrame, distance: int, tile: int) -> DataFrame:
+    """``fingerprint, ones, tile``: each fingerprint once for every pair of tiles to compare.
+
+    ``nodes`` holds distinct fingerprints. Those that share a block of bits form a group. Groups
+    of up to ``tile`` rows are one tile. Larger ones are counted by population count; a count that
+    alone fills several tiles is dealt among them by a hash.
+    """
+    edges = [64 * k // (distance + 1) for k in range(distance + 2)]
+    blocks = [F.struct(F.lit(k).alias("no"), F.shiftrightunsigned("fingerprint", a)
+                       .bitwiseAND((1 << b - a) - 1).alias("bits"))
+              for k, (a, b) in enumerate(zip(edges, edges[1:]))]
+    level = ["no", "bits", "ones"]
+    grouped = nodes.withColumn("block", F.explode(F.array(*blocks))).select(
+        "fingerprint", "block.*", F.bit_count("fingerprint").alias("ones"))
+    group = Window.partitionBy("no", "bits")
+    near = group.orderBy("ones").rangeBetween(-distance, distance)
+    upto = F.sum("n").over(group.orderBy("ones"))
+    large = grouped.groupBy(*level).agg(F.count("*").alias("n")) \
+        .withColumn("size", F.sum("n").over(group)).where(F.col("size") > tile) \
+        .withColumn("first", F.floor((upto - F.col("n")) / tile)).withColumn("last", F.floor((upto - 1) / tile)) \
+        .select(*level, "first", "last", F.min("first").over(near).alias("from"), F.max("last").over(near).alias("to"))
+    none = F.lit(0).cast("bigint")
+    own = F.col("first") + F.pmod(F.xxhash64("fingerprint"), F.col("last") - F.col("first") + 1)
+    return grouped.join(large, level, "left").withColumn("own", F.coalesce(own, none)).withColumn(
+        "other", F.explode(F.sequence(F.coalesce("from", none), F.coalesce("to", none)))).select(
+        "fingerprint", "ones",
+        F.xxhash64("no", "bits", F.least("own", "other"), F.greatest("own", "other")).alias("tile"))
 
 
 def simhash_components(docs: DataFrame, shingle: int = 3, distance: int = 2,
@@ -119,28 +147,15 @@ def simhash_components(docs: DataFrame, shingle: int = 3, distance: int = 2,
 
     Documents are linked when their fingerprints differ in at most ``distance`` bits; a
     component is named by its smallest document ID. Texts without words share the
-    fingerprint 0 and are linked like any other. An empty table gives an empty result.
+    fingerprint 0 and are linked like any other. Every row has its own result, also one that
+    repeats an ID or has none; a component's name is null only if no row in it has an ID. An
+    empty table gives an empty result.
     """
     prints = materialize(fingerprints(docs, id_col, text_col, shingle))
-    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    edges = [64 * k // (distance + 1) for k in range(distance + 2)]
-    blocks = [F.struct(F.lit(k).alias("no"), F.shiftrightunsigned("fingerprint", a)
-                       .bitwiseAND((1 << b - a) - 1).alias("bits"))
-              for k, (a, b) in enumerate(zip(edges, edges[1:]))]
-    group = ["block.no", "block.bits"]
-    sized = nodes.withColumn("block", F.explode(F.array(*blocks))).select(
-        "node", "fingerprint", *group).withColumn(
-        "tiles", F.ceil(F.count("*").over(Window.partitionBy("no", "bits")) / tile))
-    # Fingerprints of a large group meet in every pair of its tiles.
-    own = F.pmod(F.xxhash64("fingerprint"), F.col("tiles"))
-    tiled = sized.withColumn("own", own).withColumn(
-        "other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("tiles") - 1))).select(
-        "node", "fingerprint", F.bit_count("fingerprint").alias("ones"),
-        F.xxhash64("no", "bits", F.least("own", "other"), F.greatest("own", "other")).alias("tile"))
-    kind = prints.schema["doc_id"].dataType.simpleString()
-    links = tiled.repartition("tile").sortWithinPartitions("tile", "ones", "fingerprint") \
-        .mapInArrow(_compare(distance), f"a {kind}, b {kind}")
-    joined = connected_components(links)
-    named = nodes.join(joined, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id"))
+    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
+    links = tile_pairs(nodes, distance, tile).repartition("tile").sortWithinPartitions("tile", "ones", "fingerprint") \
+        .mapInArrow(_compare(distance), "a bigint, b bigint")
+    joined = connected_components(links).withColumnRenamed("node", "fingerprint")
+    groups = nodes.join(joined, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    named = groups.join(groups.groupBy("component").agg(F.min("least").alias("component_id")), "component")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")

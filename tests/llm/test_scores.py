@@ -65,6 +65,15 @@ def test_contexts_lead_to_unseen_identifiers(spark):
     assert rows[21] == []
 
 
+def test_addresses_without_digits_teach_their_contexts(spark):
+    # Made-up addresses; no word with a digit follows "account:" but the last one.
+    known = [f"{prose(k, 5)} account: {'abcdefghijklmnopqrst'[k]}@mail.example {prose(k + 50, 4)}" for k in range(20)]
+    texts = known + ["close account: user-48213 today", "bob@mail.example"]
+    rows = {r.doc_id: r.spans for r in find_personal_data(documents(spark, texts)).collect()}
+    assert [(texts[20][s.start:s.end], s.kind, s.learned) for s in rows[20]] == [("user-48213", "email", True)]
+    assert all([s.learned for s in rows[k]] == [False] for k in (*range(20), 21))
+
+
 def test_marginals_match_all_labelings():
     odds, moves = [0.5, 3.0, 0.2, 2.0], (0.3, 0.8, 1.7)
     step = {(0, 0): 1.0, (0, 1): moves[0], (1, 0): moves[1], (1, 1): moves[2]}
@@ -121,7 +130,10 @@ def test_empty_tables(spark):
     assert {round(r.score, 2) for r in quality_scores(some, none, ["source"]).collect()} == {0.5}
 
 
-def test_personal_data_counts_follow_the_spans(spark):
-    for r in jobs.personal_data(spark, os.environ["TEST_DATA_DIR"] + "/sf0.001").collect():
+def test_personal_data_counts_cover_the_fixed_forms(spark):
+    source = os.environ["TEST_DATA_DIR"] + "/sf0.001"
+    learned = {r.doc_id: [s.kind for s in r.spans if s.learned]
+               for r in find_personal_data(jobs.table(spark, source, "documents")).collect()}
+    for r in jobs.personal_data(spark, source).collect():
         kinds = [s.split(":")[0] for s in r.spans.split(",") if s]
-        assert [r[f"n_{k}"] for k in KINDS] == [kinds.count(k) for k in KINDS]
+        assert [r[f"n_{k}"] + learned[r.doc_id].count(k) for k in KINDS] == [kinds.count(k) for k in KINDS]

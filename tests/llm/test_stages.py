@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 
@@ -15,7 +16,7 @@ from roastline.llm.components import connected_components
 from roastline.llm.decontamination import find_contamination
 from roastline.llm.exact_dedup import exact_duplicates
 from roastline.llm.packing import pack_documents, plan_patterns
-from roastline.llm.simhash_dedup import fingerprint, simhash_components
+from roastline.llm.simhash_dedup import fingerprint, simhash_components, tile_pairs
 from roastline.llm.tokens import Tokenizer, read_ranks
 
 
@@ -60,6 +61,28 @@ def test_simhash_components_match_all_pairs(spark):
         assert len(rows) == len(texts)
 
 
+def test_tiles_with_distant_population_counts_never_meet(spark):
+    pick = random.Random(3)
+    first = [pick.getrandbits(42) for _ in range(1500)]  # the highest bits of all agree
+    close = {(p, p ^ 1 << pick.randrange(42) ^ 1 << pick.randrange(42)) for p in first}
+    prints = {p for pair in close for p in pair}
+    pairs = tile_pairs(spark.createDataFrame([(p,) for p in prints], "fingerprint bigint"), 2, 64).collect()
+    tiles = {}
+    for r in pairs:
+        tiles.setdefault(r.fingerprint, set()).add(r.tile)
+    assert all(tiles[a] & tiles[b] for a, b in close)
+    # All pairs of this group's 47 tiles would copy every fingerprint 47 times.
+    assert len(pairs) < 0.8 * 47 * len(prints)
+
+
+def test_near_duplicates_of_rows_with_repeated_or_missing_ids(spark):
+    one, two = prose(41, 90), prose(42, 90)
+    rows = [(5, one), (5, two), (None, one), (None, two), (3, two), (None, "alone"), (5, one)]
+    found = simhash_components(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted((r.fingerprint & 2**64 - 1, r.doc_id or 0, r.component_id or 0) for r in found) == sorted(
+        (fingerprint(text), i or 0, {one: 5, two: 3}.get(text, 0)) for i, text in rows)
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, 101), (7, 7), (101, 100)]
     found = {r.node: r.component for r in
