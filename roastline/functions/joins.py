@@ -1,4 +1,4 @@
-"""Join helpers: broadcast only sides whose size has been checked."""
+"""Join helpers: broadcast only sides whose size has been checked, and split large ones by size."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DIMENSION_BYTES = 16 << 20
+TASK_BYTES = 8 << 20
+UNKNOWN_BYTES = 1 << 60
 
 
 def broadcast_if_bounded(df: DataFrame, max_bytes: int = DIMENSION_BYTES) -> DataFrame:
@@ -15,5 +17,22 @@ def broadcast_if_bounded(df: DataFrame, max_bytes: int = DIMENSION_BYTES) -> Dat
     larger table, or one of unknown size, is returned unmarked: Spark then falls back to a
     shuffled join, or broadcasts the side at run time if it turns out small.
     """
-    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(df) if size <= max_bytes else df
+    return F.broadcast(df) if _estimated_bytes(df) <= max_bytes else df
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def split_by_size(tables: list[DataFrame], key: str, task_bytes: int = TASK_BYTES) -> list[DataFrame]:
+    """Hash all ``tables`` by ``key`` into as many partitions as their files need.
+
+    A task then sorts and counts a bounded number of rows, however large the tables are. Where
+    the session's own number of shuffle partitions is enough, or a size is unknown, the tables
+    are returned as they are. Rows without a key all go to one task, so filter them out.
+    """
+    size = sum(map(_estimated_bytes, tables))
+    tasks = -(-size // task_bytes)
+    if size >= UNKNOWN_BYTES or tasks <= int(tables[0].sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return tables
+    return [table.repartition(tasks, key) for table in tables]

@@ -1,8 +1,13 @@
-"""Only small tables are marked for broadcast."""
+"""Only small tables are marked for broadcast, and large ones are split by size."""
+
+import re
+from functools import partial
 
 from pyspark.sql import functions as F
 
-from roastline.functions.joins import broadcast_if_bounded
+from roastline.functions.joins import broadcast_if_bounded, split_by_size
+from roastline.operators import marts
+from roastline.operators.marts import orders_fact
 
 
 def _broadcast(df, other):
@@ -16,3 +21,23 @@ def test_size_of_the_files_decides(spark, tmp_path):
     assert _broadcast(broadcast_if_bounded(table), other)
     assert not _broadcast(broadcast_if_bounded(table, max_bytes=10_000), other)
     assert table.join(other, "id").count() == 5
+
+
+def test_the_order_fact_takes_more_tasks_for_larger_tables(spark):
+    def partitions(rows):
+        table = spark.range(rows).select(F.col("id").alias("order_id"))
+        plan = orders_fact(table, table)._jdf.queryExecution().executedPlan().toString()
+        return {int(n) for n in re.findall(r"hashpartitioning\(\w+#\d+L, (\d+)\)", plan)}
+
+    few, many = partitions(40_000_000), partitions(160_000_000)
+    assert len(few) == len(many) == 1 and abs(max(many) - 4 * max(few)) < 4
+
+
+def test_the_order_fact_is_the_same_in_many_parts(spark, monkeypatch):
+    orders = spark.range(3000).select(F.when(F.col("id") > 9, F.col("id") % 2900).alias("order_id"), F.col("id").alias("x"))
+    lines = spark.range(9000).select(F.when(F.col("id") > 9, F.col("id") % 2000).alias("order_id"))
+    whole = sorted(map(tuple, orders_fact(orders, lines).collect()), key=str)
+    monkeypatch.setattr(marts, "split_by_size", partial(split_by_size, task_bytes=1000))
+    parts = orders_fact(orders, lines)
+    assert "REPARTITION_BY_NUM" in parts._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, parts.collect()), key=str) == whole
