@@ -9,6 +9,7 @@ from roastline.operators.cleaning import dedup_double_submits, dedup_keep_earlie
 from roastline.operators.marts import order_lines_fact, orders_fact
 from roastline.operators.staging import stg_menu_items, stg_offer_exposures, stg_order_items, stg_orders
 from roastline.sources.raw import read_raw
+from roastline.streaming import orders as order_stream
 from roastline.streaming.exposures import land_exposures
 from roastline.streaming.incremental import merge_orders_fact_batch, read_orders_fact
 from roastline.streaming.orders import filter_order_stream, read_order_table
@@ -35,6 +36,28 @@ def test_order_stream_stopped_midway_gives_the_batch_result(spark, tmp_path):
         batch.select(*read_order_table(spark, f"{tmp_path}/out").columns))
 
 
+def test_order_stream_writes_its_table_once_for_many_files(spark, tmp_path, monkeypatch):
+    raw = read_raw(spark, data_dir("sf0.001"), "shop_orders")
+    _arrivals(raw, f"{tmp_path}/in", 4)
+    landing, out, written = f"{tmp_path}/landing", f"{tmp_path}/out", []
+    write = order_stream.replace_partitions
+
+    def break_off_once(df, path, cols):
+        written.append(path)
+        if written.count(out) == 1 and path == out:
+            raise OSError("the first merge breaks off")
+        write(df, path, cols)
+
+    monkeypatch.setattr(order_stream, "replace_partitions", break_off_once)
+    args = (spark, f"{tmp_path}/in", landing, out, f"{tmp_path}/progress")
+    with pytest.raises(OSError):
+        filter_order_stream(*args, buckets=4, max_files_per_trigger=1)
+    filter_order_stream(*args, buckets=4, max_files_per_trigger=1)  # no new files, but rows to merge
+    assert written.count(landing) == 4 and written.count(out) == 2
+    found = read_order_table(spark, out)
+    assert _rows(found) == _rows(dedup_double_submits(dedup_keep_earliest(stg_orders(raw))).select(*found.columns))
+
+
 def test_exposure_stream_stopped_midway_lands_each_row_once(spark, tmp_path):
     raw = read_raw(spark, data_dir("sf0.001"), "exposure_log")
     _arrivals(raw, f"{tmp_path}/in", 4)
