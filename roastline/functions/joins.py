@@ -36,3 +36,18 @@ def split_by_size(tables: list[DataFrame], key: str, task_bytes: int = TASK_BYTE
     if size >= UNKNOWN_BYTES or tasks <= int(tables[0].sparkSession.conf.get("spark.sql.shuffle.partitions")):
         return tables
     return [table.repartition(tasks, key) for table in tables]
+
+
+def split_by_keys(df: DataFrame, *keys: str, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """Hash ``df`` by ``keys`` into as many partitions as the files behind it need.
+
+    For groups that are nearly as many as the rows: a task then holds a bounded number of them,
+    however large the tables are. Joined tables count with their files, not with the optimizer's
+    guess for the join. As in ``split_by_size``, small tables and unknown sizes stay as they are.
+    """
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(leaves.apply(k).stats().sizeInBytes()) for k in range(leaves.size()))
+    tasks = -(-size // task_bytes)
+    if size >= UNKNOWN_BYTES or tasks <= int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return df
+    return df.repartition(tasks, *keys)

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roastline.functions.joins import split_by_keys
 from roastline.operators.ranking import count_smaller, quantile_bin, row_positions
 from roastline.session import materialize
 
@@ -218,12 +219,13 @@ def weekly_store_revenue(orders: DataFrame) -> DataFrame:
 
     Orders without a date are left out; a NULL store is its own group. The single
     distinct count is planned by Spark as a two-level aggregation (store, week, buyer
-    first), so partial aggregation collapses a busy store before any shuffle.
+    first), whose first level is split by the size of the tables.
     """
     day = F.col("order_date")
-    return (orders.filter(day.isNotNull())
-                  .groupBy("store_location_id",
-                           F.date_trunc("week", day).cast("date").alias("week_start"))
+    placed = orders.filter(day.isNotNull()).select(
+        "store_location_id", F.date_trunc("week", day).cast("date").alias("week_start"), "customer_id", "total_amount")
+    return (split_by_keys(placed, "store_location_id", "week_start", "customer_id")
+                  .groupBy("store_location_id", "week_start")
                   .agg(F.count(F.lit(1)).alias("orders"),
                        F.sum("total_amount").alias("revenue"),
                        F.count_distinct("customer_id").alias("buyers"))

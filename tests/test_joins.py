@@ -3,10 +3,11 @@
 import re
 from functools import partial
 
+import pytest
 from pyspark.sql import functions as F
 
-from roastline.functions.joins import broadcast_if_bounded, split_by_size
-from roastline.operators import marts
+from roastline.functions.joins import broadcast_if_bounded, split_by_keys, split_by_size
+from roastline.operators import customers, marts
 from roastline.operators.marts import orders_fact
 
 
@@ -41,3 +42,42 @@ def test_the_order_fact_is_the_same_in_many_parts(spark, monkeypatch):
     parts = orders_fact(orders, lines)
     assert "REPARTITION_BY_NUM" in parts._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, parts.collect()), key=str) == whole
+
+
+def _shop(spark):
+    """Made-up tables of a small shop."""
+    def table(rows, **columns):
+        return spark.range(rows).select(*[F.expr(x).alias(name) for name, x in columns.items()])
+
+    day = "date_add(DATE'2024-01-01', CAST(id % 60 AS INT))"
+    stamp = f"CAST({day} AS TIMESTAMP_NTZ) + INTERVAL 10 HOURS"
+    return {
+        "orders": table(600, order_id="id", customer_id="nullif(id % 41, 40)", store_location_id="id % 3", order_date=day,
+                        order_time="format_string('%02d:15:00', id % 24)", total_amount="CAST(id % 7 AS DECIMAL(18,2))"),
+        "lines": table(1500, order_id="id % 600", menu_item_id="id % 5", line_total="CAST(id % 11 AS DECIMAL(18,2))"),
+        "menu": table(5, menu_item_id="id", item_name="concat('item ', id)", category="concat('kind ', id % 2)"),
+        "members": table(40, customer_id="id", segment_id="3 + id % 2", join_date="DATE'2023-12-20'"),
+        "segments": table(2, segment_id="3 + id", segment_name="concat('segment ', id)"),
+        "weather": table(180, fact_date=day, location_id="id div 60", weather="if(id % 4 = 0, 'rain', 'sun')"),
+        "exposures": table(80, customer_id="id % 40", campaign_id="101 + id % 2", channel="concat('channel ', id % 3)",
+                           exposure_date=stamp),
+        "assignments": table(50, customer_id="id % 40", campaign_id="101", variant="if(id % 4 < 2, 'A', 'B')",
+                             assignment_time=stamp),
+        "campaigns": table(2, campaign_id="101 + id", menu_item_id="id"),
+    }
+
+
+@pytest.mark.parametrize("module, job, tables", [
+    (customers, "weekly_store_revenue", "orders"),
+])
+def test_groups_of_many_rows_are_split_by_the_size_of_the_tables(spark, monkeypatch, module, job, tables):
+    def rows(df):
+        return sorted((tuple(round(x, 9) if isinstance(x, float) else x for x in row) for row in df.collect()), key=str)
+
+    shop = _shop(spark)
+    given = [shop[name] for name in tables.split()]
+    whole = rows(getattr(module, job)(*given))
+    monkeypatch.setattr(module, "split_by_keys", partial(split_by_keys, task_bytes=200))
+    parts = getattr(module, job)(*given)
+    assert "REPARTITION_BY_NUM" in parts._jdf.queryExecution().executedPlan().toString()
+    assert whole and rows(parts) == whole
