@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roastline.functions import stats
+from roastline.functions.joins import split_by_keys
 from roastline.operators.customers import mean_of
 from roastline.operators.ranking import sorted_values, value_ranks
 from roastline.session import materialize
@@ -60,7 +61,9 @@ def repeat_customer_share(orders: DataFrame) -> DataFrame:
 
 def _daily_spend(orders: DataFrame) -> DataFrame:
     """Orders collapsed to (customer, day): order count, amount sum and amount count."""
-    return (orders.filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    dated = orders.filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()) \
+        .select("customer_id", "order_date", "total_amount")
+    return (split_by_keys(dated, "customer_id")
                   .groupBy("customer_id", "order_date")
                   .agg(F.count(F.lit(1)).alias("_orders"),
                        F.sum("total_amount").alias("_amount"),

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roastline.functions.joins import broadcast_if_bounded, split_by_keys, split_by_size
-from roastline.operators import customers, marts
+from roastline.operators import customers, marts, promotions
 from roastline.operators.marts import orders_fact
 
 
@@ -69,6 +69,7 @@ def _shop(spark):
 
 @pytest.mark.parametrize("module, job, tables", [
     (customers, "weekly_store_revenue", "orders"),
+    (promotions, "exposure_lift_first_touch", "orders exposures"),
 ])
 def test_groups_of_many_rows_are_split_by_the_size_of_the_tables(spark, monkeypatch, module, job, tables):
     def rows(df):
