@@ -70,6 +70,7 @@ def _shop(spark):
 @pytest.mark.parametrize("module, job, tables", [
     (customers, "weekly_store_revenue", "orders"),
     (promotions, "exposure_lift_first_touch", "orders exposures"),
+    (promotions, "exposure_lift", "orders exposures"),
 ])
 def test_groups_of_many_rows_are_split_by_the_size_of_the_tables(spark, monkeypatch, module, job, tables):
     def rows(df):
