@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roastline.functions.dates import hour_of_time
+from roastline.functions.joins import split_by_keys
 from roastline.operators.customers import mean_of
 
 LOYAL, AT_RISK = 3, 4
@@ -46,8 +47,9 @@ def _first_orders(orders: DataFrame) -> DataFrame:
 
 def _daily_orders(orders: DataFrame) -> DataFrame:
     """Orders collapsed to (customer, date) with count, amount sum and amount count."""
-    return (_buyer_orders(orders).filter(F.col("order_date").isNotNull())
-            .groupBy("customer_id", "order_date")
+    dated = _buyer_orders(orders).filter(F.col("order_date").isNotNull()) \
+        .select("customer_id", "order_date", "total_amount")
+    return (split_by_keys(dated, "customer_id").groupBy("customer_id", "order_date")
             .agg(F.count(F.lit(1)).alias("_n"), F.sum("total_amount").alias("_amt"),
                  F.count("total_amount").alias("_k")))
 

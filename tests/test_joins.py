@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roastline.functions.joins import broadcast_if_bounded, split_by_keys, split_by_size
-from roastline.operators import customers, marts, promotions
+from roastline.operators import behaviour, customers, marts, promotions
 from roastline.operators.marts import orders_fact
 
 
@@ -71,6 +71,7 @@ def _shop(spark):
     (customers, "weekly_store_revenue", "orders"),
     (promotions, "exposure_lift_first_touch", "orders exposures"),
     (promotions, "exposure_lift", "orders exposures"),
+    (behaviour, "variant_repeat_rate", "assignments members orders"),
 ])
 def test_groups_of_many_rows_are_split_by_the_size_of_the_tables(spark, monkeypatch, module, job, tables):
     def rows(df):
