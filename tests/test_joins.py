@@ -72,6 +72,7 @@ def _shop(spark):
     (promotions, "exposure_lift_first_touch", "orders exposures"),
     (promotions, "exposure_lift", "orders exposures"),
     (behaviour, "variant_repeat_rate", "assignments members orders"),
+    (behaviour, "channel_conversion", "exposures orders"),
 ])
 def test_groups_of_many_rows_are_split_by_the_size_of_the_tables(spark, monkeypatch, module, job, tables):
     def rows(df):
