@@ -73,6 +73,7 @@ def _shop(spark):
     (promotions, "exposure_lift", "orders exposures"),
     (behaviour, "variant_repeat_rate", "assignments members orders"),
     (behaviour, "channel_conversion", "exposures orders"),
+    (behaviour, "variant_retention", "assignments orders"),
 ])
 def test_groups_of_many_rows_are_split_by_the_size_of_the_tables(spark, monkeypatch, module, job, tables):
     def rows(df):
