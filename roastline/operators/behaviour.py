@@ -116,7 +116,8 @@ def segment_category_mix(customers, segments, orders, lines, menu, ids=(LOYAL, A
 
 def segment_time_pattern(customers, segments, orders, ids=(LOYAL, AT_RISK)) -> DataFrame:
     """Orders by full weekday name and hour of day per segment."""
-    per = (_buyer_orders(orders)
+    placed = _buyer_orders(orders).select("customer_id", "order_date", "order_time")
+    per = (split_by_keys(placed, "customer_id")
            .groupBy("customer_id", F.date_format("order_date", "EEEE").alias("day_of_week"),
                     hour_of_time(F.col("order_time")).alias("hour_of_day"))
            .agg(F.count(F.lit(1)).alias("_n")))

@@ -74,6 +74,7 @@ def _shop(spark):
     (behaviour, "variant_repeat_rate", "assignments members orders"),
     (behaviour, "channel_conversion", "exposures orders"),
     (behaviour, "variant_retention", "assignments orders"),
+    (behaviour, "segment_time_pattern", "members segments orders"),
 ])
 def test_groups_of_many_rows_are_split_by_the_size_of_the_tables(spark, monkeypatch, module, job, tables):
     def rows(df):
