@@ -40,7 +40,8 @@ def _first_orders(orders: DataFrame) -> DataFrame:
     """Each customer's first order: earliest date (NULL dates first), then lowest ID."""
     key = F.struct(F.col("order_date").isNotNull().alias("has_date"),
                    F.col("order_date").alias("d"), F.col("order_id").alias("id"))
-    return (_buyer_orders(orders).groupBy("customer_id").agg(F.min(key).alias("_k"))
+    placed = split_by_keys(_buyer_orders(orders).select("customer_id", "order_id", "order_date"), "customer_id")
+    return (placed.groupBy("customer_id").agg(F.min(key).alias("_k"))
             .select("customer_id", F.col("_k.id").alias("first_order_id"),
                     F.col("_k.d").alias("first_date")))
 
@@ -128,7 +129,7 @@ def segment_time_pattern(customers, segments, orders, ids=(LOYAL, AT_RISK)) -> D
 
 def _starter_lines(orders: DataFrame, lines: DataFrame, menu: DataFrame) -> DataFrame:
     first = _first_orders(orders)
-    starters = lines.select("order_id", "menu_item_id").join(
+    starters = split_by_keys(lines.select("order_id", "menu_item_id"), "order_id").join(
         first.withColumnRenamed("first_order_id", "order_id"), "order_id")
     return starters.join(menu.select("menu_item_id", "item_name", "category"), "menu_item_id")
 

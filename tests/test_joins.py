@@ -75,6 +75,7 @@ def _shop(spark):
     (behaviour, "channel_conversion", "exposures orders"),
     (behaviour, "variant_retention", "assignments orders"),
     (behaviour, "segment_time_pattern", "members segments orders"),
+    (behaviour, "first_item_loyalty", "members orders lines menu"),
 ])
 def test_groups_of_many_rows_are_split_by_the_size_of_the_tables(spark, monkeypatch, module, job, tables):
     def rows(df):
