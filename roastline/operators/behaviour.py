@@ -429,10 +429,12 @@ def exposure_frequency_conversion(exposures, orders) -> DataFrame:
 def campaign_spillover(campaigns, exposures, orders, lines, campaign: int = 102) -> DataFrame:
     """Post-exposure revenue from non-promoted items, averaged over buyers per group."""
     item = campaigns.filter(F.col("campaign_id") == campaign).select("menu_item_id").scalar()
-    other = (lines.filter(F.col("menu_item_id") != item)
+    other = (split_by_keys(lines.filter(F.col("menu_item_id") != item).select("order_id", "line_total"), "order_id")
                   .groupBy("order_id").agg(F.sum("line_total").alias("_other")))
     buyers = _buyer_orders(orders)
-    daily = (buyers.filter(F.col("order_date").isNotNull()).join(other, "order_id")
+    dated = buyers.filter(F.col("order_date").isNotNull()).join(other, "order_id") \
+        .select("customer_id", "order_date", "_other")
+    daily = (split_by_keys(dated, "customer_id")
                    .groupBy("customer_id", "order_date").agg(F.sum("_other").alias("_other")))
     touches = (exposures.filter((F.col("campaign_id") == campaign) & F.col("customer_id").isNotNull())
                         .groupBy("customer_id", F.to_date("exposure_date").alias("_day"))
