@@ -338,7 +338,8 @@ def _orders_with_weather(orders: DataFrame, weather: DataFrame) -> DataFrame:
 
 def weather_hour_pattern(orders, customers, segments, weather, segment: int = LOYAL) -> DataFrame:
     """Orders of a segment's members by weather and hour of day."""
-    per = (_orders_with_weather(_buyer_orders(orders), weather)
+    placed = _orders_with_weather(_buyer_orders(orders), weather).select("customer_id", "weather", "order_time")
+    per = (split_by_keys(placed, "customer_id")
            .groupBy("customer_id", "weather", hour_of_time(F.col("order_time")).alias("hour_of_day"))
            .agg(F.count(F.lit(1)).alias("_n")))
     return (per.join(_members(customers, segments, [segment]), "customer_id")

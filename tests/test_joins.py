@@ -77,6 +77,7 @@ def _shop(spark):
     (behaviour, "segment_time_pattern", "members segments orders"),
     (behaviour, "first_item_loyalty", "members orders lines menu"),
     (behaviour, "campaign_spillover", "campaigns exposures orders lines"),
+    (behaviour, "weather_hour_pattern", "orders members segments weather"),
 ])
 def test_groups_of_many_rows_are_split_by_the_size_of_the_tables(spark, monkeypatch, module, job, tables):
     def rows(df):
