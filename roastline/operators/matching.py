@@ -45,23 +45,25 @@ def _cell(width: float) -> Column:
 def _paired(pool: DataFrame, width: float) -> DataFrame:
     """``campaign_id, customer_id, control_id, control_spend`` for those who find a control in their cell."""
     cell = pool.withColumn("cell", _cell(width))
-    # A cell that many members share, like those without orders, is split.
-    parts = cell.groupBy("campaign_id", "cell").agg(F.ceil(F.count("*") / CELL_ROWS).alias("parts"))
-    cell = cell.join(parts, ["campaign_id", "cell"]).withColumn(
-        "cell", F.struct("cell", F.pmod(F.xxhash64("customer_id"), F.col("parts")).alias("part"))).drop("parts")
+    # A cell that many members share, like those without orders, is split. Such cells are few.
+    parts = cell.groupBy("campaign_id", "cell").agg(F.ceil(F.count("*") / CELL_ROWS).alias("parts")).where("parts > 1")
+    part = F.pmod(F.xxhash64("customer_id"), F.coalesce("parts", F.lit(1)))
+    cell = cell.join(F.broadcast(parts), ["campaign_id", "cell"], "left").withColumn(
+        "cell", F.struct("cell", part.alias("part"))).drop("parts")
+    # All that follows stays within a cell, so the members are shuffled once.
     whole, side = (Window.partitionBy("campaign_id", "cell", *more) for more in ([], ["exposed"]))
-    ranked = cell.withColumns({
-        "at": F.row_number().over(side.orderBy("before", "orders", "customer_id")) - 1,
-        "own": F.count("*").over(side), "exposed_here": F.count_if("exposed").over(whole), "all": F.count("*").over(whole)})
-    pairs = F.least("exposed_here", F.col("all") - F.col("exposed_here"))
+    ranked = cell.withColumns({"exposed_here": F.count_if("exposed").over(whole), "all": F.count("*").over(whole)}) \
+        .withColumn("pairs", F.least("exposed_here", F.col("all") - F.col("exposed_here"))).where("pairs > 0") \
+        .withColumns({"at": F.row_number().over(side.orderBy("before", "orders", "customer_id")) - 1,
+                      "own": F.count("*").over(side)})
     # The larger side gives its rows at even distances: pair k takes row k * own / pairs.
-    ranked = ranked.withColumn("pairs", pairs).where("pairs > 0") \
-        .withColumn("pair", F.expr("(at * pairs + own - 1) div own")) \
+    ranked = ranked.withColumn("pair", F.expr("(at * pairs + own - 1) div own")) \
         .where("pair < pairs AND (pair * own) div pairs = at")
-    control = ranked.where(~F.col("exposed")).select(
-        "campaign_id", "cell", "pair", F.col("customer_id").alias("control_id"), F.col("spend").alias("control_spend"))
-    return ranked.where("exposed").join(control, ["campaign_id", "cell", "pair"]).select(
-        "campaign_id", "customer_id", "control_id", "control_spend")
+    exposed = F.col("exposed")
+    return ranked.groupBy("campaign_id", "cell", "pair").agg(
+        F.max(F.when(exposed, F.col("customer_id"))).alias("customer_id"),
+        F.max(F.when(~exposed, F.col("customer_id"))).alias("control_id"),
+        F.max(F.when(~exposed, F.col("spend"))).alias("control_spend")).drop("cell", "pair")
 
 
 def matched_effect(pool: DataFrame) -> DataFrame:

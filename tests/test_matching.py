@@ -51,3 +51,14 @@ def test_matched_groups_of_the_shop_are_alike(spark):
     assert checked
     for row in checked:
         assert row.pairs >= 0.9 * row.reached and row.orders <= 0.1 and row.before <= 0.1, row
+
+
+def test_pairing_shuffles_the_members_once(spark, monkeypatch):
+    monkeypatch.setattr(matching, "CELL_ROWS", 100)
+    pool = spark.createDataFrame([(1, k, k % 4 == 0, 3, None, None) for k in range(1000)], POOL).fillna(0)
+    pairs = matching._paired(pool, 0.1)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # the members, and the sizes of their cells
+    found = pairs.collect()
+    assert {r.customer_id for r in found} == set(range(0, 1000, 4))
+    assert len({r.control_id for r in found}) == 250 and all(r.control_id % 4 for r in found)
